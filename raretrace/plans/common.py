@@ -26,8 +26,14 @@ def count_of(df: DataFrame) -> Column:
 
 
 def indexed_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current units (sensors included) with ``row_idx``."""
-    return splits.time_index(units(spark, data_dir))
+    """Current units (sensors included) with ``row_idx``.
+
+    The global order is computed on the narrow ``(unit_id, ts)`` table and
+    joined back by ``unit_id``; the wide units are already partitioned by
+    ``unit_id`` after the merge, so only the narrow side moves.
+    """
+    order = splits.time_index(labels(spark, data_dir).select("unit_id", "ts")).select("unit_id", "row_idx")
+    return units(spark, data_dir).join(order, "unit_id")
 
 
 def indexed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
