@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raretrace.operators import splits
+from raretrace.session import checkpoint_root
 from raretrace.sources import tables
 from raretrace.sources.units import unit_labels, upsert_units, with_fail
 
@@ -33,7 +34,19 @@ def indexed_units(spark: SparkSession, data_dir: str) -> DataFrame:
     ``unit_id`` after the merge, so only the narrow side moves.
     """
     order = splits.time_index(labels(spark, data_dir).select("unit_id", "ts")).select("unit_id", "row_idx")
-    return units(spark, data_dir).join(order, "unit_id")
+    return materialize(units(spark, data_dir).join(order, "unit_id"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Jobs that scan their input several times (fold statistics, quantile
+    brackets, drift windows) start from one written copy instead of repeating
+    the merge and the global ordering, and a lost executor only costs the
+    re-read of that copy.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def indexed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
