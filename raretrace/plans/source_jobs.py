@@ -11,6 +11,7 @@ from raretrace.session import work_path
 from raretrace.sources import deliveries, fingerprints, tables
 
 DELIVERY_COLUMNS = ["batch_id", "position", "ts", "label", "sensors"]
+DELIVERY_SCHEMA = "position int, ts timestamp_ntz, label int, sensors array<double>, batch_id long"
 
 
 def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,9 +36,8 @@ def write_batches(rows: DataFrame, rejected: DataFrame, out_dir: str) -> DataFra
 
 def read_batches(spark: SparkSession, units_path: str) -> DataFrame:
     """Accepted delivery rows as written, with ``batch_id`` back as a long."""
-    written = spark.read.parquet(units_path)
-    return written.select(F.col("batch_id").cast("long").alias("batch_id"),
-                          *[c for c in DELIVERY_COLUMNS if c != "batch_id"])
+    written = spark.read.schema(DELIVERY_SCHEMA).parquet(units_path)
+    return written.select(*DELIVERY_COLUMNS)
 
 
 def ingest_sensor_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None,
