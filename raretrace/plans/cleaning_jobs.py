@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from raretrace.functions.columns import sensor_name
 from raretrace.functions.quantiles import accuracy_for, approx_quantiles
 from raretrace.operators import cleaning, splits
 from raretrace.plans.common import indexed_units, units
 from raretrace.session import work_path
 
-FEATURE = F.concat(F.lit("f"), F.col("pos").cast("string"))
 
 
 def _train_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,14 +26,14 @@ def fitted_state(spark: SparkSession, data_dir: str,
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fold and sensor on the training rows: distinct values and missing fraction."""
     prof = cleaning.column_profile(_train_long(spark, data_dir))
-    return prof.select("fold", FEATURE.alias("feature"), "n_distinct", "missing_frac")
+    return prof.select("fold", sensor_name(F.col("pos")).alias("feature"), "n_distinct", "missing_frac")
 
 
 def kept_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fold, whether each sensor survives cleaning."""
     prof = cleaning.column_profile(_train_long(spark, data_dir))
     keep = (F.col("n_distinct") > 1) & (F.col("missing_frac") <= F.lit(cleaning.CleanerParams().max_missing_frac))
-    return prof.select("fold", FEATURE.alias("feature"), keep.alias("keep"))
+    return prof.select("fold", sensor_name(F.col("pos")).alias("feature"), keep.alias("keep"))
 
 
 def train_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def cleaned_dataset_export(spark: SparkSession, data_dir: str, out_path: str | N
 def approx_column_profile(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per fold and sensor: sketch distinct count (exact for 0 and 1) and exact missing fraction."""
     prof = cleaning.approx_profile(_train_long(spark, data_dir), rsd)
-    return prof.select("fold", FEATURE.alias("feature"), "n_distinct_approx", "missing_frac")
+    return prof.select("fold", sensor_name(F.col("pos")).alias("feature"), "n_distinct_approx", "missing_frac")
 
 
 def approx_train_medians(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
@@ -134,4 +134,4 @@ def approx_train_medians(spark: SparkSession, data_dir: str, rank_error: float =
     kept = prof.where(keep).select("fold", "pos")
     values = train_long.join(F.broadcast(kept), ["fold", "pos"], "left_semi")
     med = approx_quantiles(values, ["fold", "pos"], "value", [0.5], accuracy_for(rank_error))
-    return med.select("fold", FEATURE.alias("feature"), F.col("m").alias("n_values"), F.col("q_0").alias("median"))
+    return med.select("fold", sensor_name(F.col("pos")).alias("feature"), F.col("m").alias("n_values"), F.col("q_0").alias("median"))
