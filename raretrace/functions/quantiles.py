@@ -11,11 +11,17 @@ instead runs two passes:
    inside ``[lo, hi]`` - a band of about ``2 * margin / accuracy`` of the group.
 
 The order statistic is then picked from the sorted band.  The bracket is
-verified from the exact counts; a group whose bracket missed (which the
-sketch's error bound rules out) falls back to Spark's exact ``percentile``.
-
-Quantiles interpolate linearly between order statistics, as NumPy and pandas
-do by default: ``h = p * (m - 1)``, ``q = x[floor(h)] + (h - floor(h)) * (x[ceil(h)] - x[floor(h)])``.
+verified from the exact counts.  A group whose bracket missed - in practice a
+group smaller than about ``accuracy / margin`` values, where both probes hit
+the same value - is picked from all of its values instead, which for such a
+group is a small array.
+
+Quantiles interpolate linearly between order statistics, as NumPy does by
+default: with ``h = (m - 1) * p`` and ``t = h - floor(h)`` between ``a = x[floor(h)]``
+and ``b = x[ceil(h)]``, ``q = a + (b - a) * t`` for ``t < 0.5`` and
+``q = b - (b - a) * (1 - t)`` otherwise (the same floating-point steps, so edges
+equal to data values land the same way).  ``method="midpoint"`` gives the
+median convention instead: the mean of the two middle values.
 """
 
 from __future__ import annotations
@@ -29,13 +35,18 @@ DEFAULT_ACCURACY = 10000
 MARGIN = 3.0  # bracket half-width, in units of the sketch's rank error
 
 
-def _interpolate(lo_val, hi_val, frac):
-    """x_lo + frac * (x_hi - x_lo), exact when both order statistics are equal or frac is 0."""
-    return F.when((frac == 0) | (lo_val == hi_val), lo_val).otherwise(lo_val + frac * (hi_val - lo_val))
+def _interpolate(lo_val, hi_val, frac, method: str = "linear"):
+    """Value between two order statistics; exact when they are equal or ``frac`` is 0."""
+    if method == "midpoint":
+        between = (lo_val + hi_val) / 2.0
+    else:
+        diff = hi_val - lo_val
+        between = F.when(frac >= 0.5, hi_val - diff * (F.lit(1.0) - frac)).otherwise(lo_val + diff * frac)
+    return F.when((frac == 0) | (lo_val == hi_val), lo_val).otherwise(between)
 
 
 def exact_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[float],
-                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                    accuracy: int = DEFAULT_ACCURACY, method: str = "linear") -> DataFrame:
     """Per group: ``m`` (non-NULL count) and ``q_0 .. q_{len(probs)-1}``.
 
     NULL values are ignored; a group with no values gets NULL quantiles.
@@ -61,24 +72,35 @@ def exact_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[
     cols = []
     ok = F.lit(True)
     for i, p in enumerate(probs):
-        h = F.lit(float(p)) * (F.col("m") - 1).cast("double")
-        r_lo = F.floor(h).cast("long")
-        r_hi = F.ceil(h).cast("long")
-        band = F.array_sort(F.col(f"_band{i}"))
-        below = F.col(f"_below{i}")
-        valid = (below <= r_lo) & (below + F.size(band) > r_hi)
-        x_lo = F.element_at(band, (r_lo - below + 1).cast("int"))
-        x_hi = F.element_at(band, (r_hi - below + 1).cast("int"))
-        cols.append(F.when(valid, _interpolate(x_lo, x_hi, h - F.floor(h))).alias(f"q_{i}"))
+        value, valid = _pick(F.array_sort(F.col(f"_band{i}")), F.col(f"_below{i}"), p, method)
+        cols.append(F.when(valid, value).alias(f"q_{i}"))
         ok = ok & valid
     result = picked.select(*keys, "m", *cols, ok.alias("_ok"))
     good = result.where("_ok").drop("_ok")
     missed = result.where(~F.col("_ok")).select(*keys)
-    # Fallback for a bracket the sketch missed: exact percentile over those groups only.
-    exact = v.join(missed, keys, "left_semi").groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("m"),
-        *[F.percentile("_v", float(p)).alias(f"q_{i}") for i, p in enumerate(probs)])
-    return good.unionByName(exact)
+    # A bracket can miss when a group is small (both sketch probes land on the
+    # same value) or, in principle, when the sketch errs; those groups are
+    # picked from all their values, the same way.
+    whole = v.join(missed, keys, "left_semi").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("m"), F.array_sort(F.collect_list("_v")).alias("_all"))
+    redone = whole.select(*keys, "m", *[_pick(F.col("_all"), F.lit(0), p, method)[0].alias(f"q_{i}")
+                                        for i, p in enumerate(probs)])
+    return good.unionByName(redone)
+
+
+def _pick(band, below, p: float, method: str):
+    """The quantile ``p`` from a sorted band that starts after ``below`` smaller values.
+
+    Returns ``(value, valid)``; ``valid`` is false when the band does not hold
+    both order statistics the interpolation needs.
+    """
+    h = (F.col("m") - 1).cast("double") * F.lit(float(p))
+    r_lo = F.floor(h).cast("long")
+    r_hi = F.ceil(h).cast("long")
+    valid = (below <= r_lo) & (below + F.size(band) > r_hi)
+    x_lo = F.element_at(band, (r_lo - below + 1).cast("int"))
+    x_hi = F.element_at(band, (r_hi - below + 1).cast("int"))
+    return _interpolate(x_lo, x_hi, h - F.floor(h), method), valid
 
 
 def approx_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[float],

@@ -94,7 +94,7 @@ def fit_state(train_long: DataFrame, params: CleanerParams = CleanerParams(),
     if median_accuracy:
         med = approx_quantiles(kept_values, ["fold", "pos"], "value", [0.5], median_accuracy)
     else:
-        med = exact_quantiles(kept_values, ["fold", "pos"], "value", [0.5])
+        med = exact_quantiles(kept_values, ["fold", "pos"], "value", [0.5], method="midpoint")
     med = med.select("fold", "pos", F.col("q_0").alias("median"))
     state = decisions.join(med, ["fold", "pos"], "left")
     return state.select(
