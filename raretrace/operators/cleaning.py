@@ -58,6 +58,8 @@ def _profile(train_long: DataFrame) -> DataFrame:
         F.count_if(~fail).alias("_np"),
         F.count_if(fail & missing).alias("_mf"),
         F.count_if(~fail & missing).alias("_mp"),
+        F.min(F.when(F.abs(F.col("value")) != F.lit(float("inf")), F.col("value"))).alias("finite_min"),
+        F.max(F.when(F.abs(F.col("value")) != F.lit(float("inf")), F.col("value"))).alias("finite_max"),
     )
 
 
@@ -71,7 +73,7 @@ def _decisions(profile: DataFrame, params: CleanerParams) -> DataFrame:
     gap = F.when((F.col("_nf") > 0) & (F.col("_np") > 0),
                  F.abs(F.col("_mf") / F.col("_nf") - F.col("_mp") / F.col("_np")))
     d = profile.select("fold", "pos", "n_distinct", "missing_frac", keep.alias("keep"),
-                       F.when(keep, gap).alias("gap"))
+                       F.when(keep, gap).alias("gap"), "finite_min", "finite_max")
     eligible = F.col("keep") & F.col("gap").isNotNull() & (F.col("gap") >= F.lit(params.min_gap))
     # one row per sensor within a fold: the ranking window is bounded by the schema
     by_gap = Window.partitionBy("fold", eligible).orderBy(F.desc("gap"), F.asc("pos"))
@@ -99,7 +101,7 @@ def fit_state(train_long: DataFrame, params: CleanerParams = CleanerParams(),
     state = decisions.join(med, ["fold", "pos"], "left")
     return state.select(
         "fold", "pos", F.concat(F.lit("f"), F.col("pos").cast("string")).alias("feature"),
-        "n_distinct", "missing_frac", "keep", "median", "gap", "indicator_rank")
+        "n_distinct", "missing_frac", "keep", "median", "gap", "indicator_rank", "finite_min", "finite_max")
 
 
 def state_arrays(state: DataFrame) -> DataFrame:
@@ -108,7 +110,7 @@ def state_arrays(state: DataFrame) -> DataFrame:
     ``kept_pos``/``kept_median``: kept sensors by position with their fill
     values; ``ind_pos``: indicator sensors by rank; ``columns``: output names.
     """
-    kept = F.array_sort(F.collect_list(F.when(F.col("keep"), F.struct("pos", "median"))))
+    kept = F.array_sort(F.collect_list(F.when(F.col("keep"), F.struct("pos", "median", "finite_min", "finite_max"))))
     ind = F.array_sort(F.collect_list(F.when(F.col("indicator_rank").isNotNull(),
                                              F.struct("indicator_rank", "pos"))))
     rows = state.groupBy("fold").agg(kept.alias("_k"), ind.alias("_i"))
@@ -119,6 +121,8 @@ def state_arrays(state: DataFrame) -> DataFrame:
         "fold",
         F.transform("_k", lambda s: s["pos"]).alias("kept_pos"),
         F.transform("_k", lambda s: s["median"]).alias("kept_median"),
+        F.transform("_k", lambda s: s["finite_min"]).alias("kept_lo"),
+        F.transform("_k", lambda s: s["finite_max"]).alias("kept_hi"),
         F.transform("_i", lambda s: s["pos"]).alias("ind_pos"),
         names.alias("columns"))
 
@@ -130,15 +134,30 @@ def cleaned_values(sensors, kept_pos, kept_median, ind_pos):
     return F.concat(filled, flags)
 
 
-def apply_state(rows: DataFrame, arrays: DataFrame) -> DataFrame:
+def bounded(features, kept_lo, kept_hi):
+    """Infinite readings replaced by the training range's finite extremes (model input only).
+
+    Model fitters reject infinities; a reading of +inf is read as "above every
+    finite training value", so it becomes the training maximum, and -inf the
+    minimum.  Indicator columns are 0/1 and pass through.
+    """
+    inf = F.lit(float("inf"))
+    return F.transform(features, lambda x, i: F.when(
+        (x == inf) & (i < F.size(kept_hi)), F.coalesce(F.get(kept_hi, i), F.lit(0.0))).when(
+        (x == -inf) & (i < F.size(kept_lo)), F.coalesce(F.get(kept_lo, i), F.lit(0.0))).otherwise(x))
+
+
+def apply_state(rows: DataFrame, arrays: DataFrame, model_input: bool = False) -> DataFrame:
     """Rows with ``fold`` and ``sensors`` get ``features`` (the cleaned array) and ``columns``.
 
     ``arrays`` has one row per fold (``state_arrays``), so it is broadcast.
+    With ``model_input`` infinite readings are bounded (see ``bounded``).
     """
     joined = rows.join(F.broadcast(arrays), "fold")
-    return joined.withColumn(
-        "features", cleaned_values(F.col("sensors"), F.col("kept_pos"), F.col("kept_median"), F.col("ind_pos"))
-    ).drop("kept_pos", "kept_median", "ind_pos")
+    values = cleaned_values(F.col("sensors"), F.col("kept_pos"), F.col("kept_median"), F.col("ind_pos"))
+    if model_input:
+        values = bounded(values, F.col("kept_lo"), F.col("kept_hi"))
+    return joined.withColumn("features", values).drop("kept_pos", "kept_median", "ind_pos", "kept_lo", "kept_hi")
 
 
 def approx_profile(train_long: DataFrame, rsd: float = 0.01) -> DataFrame:

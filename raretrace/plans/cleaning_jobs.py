@@ -67,20 +67,21 @@ def missing_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def leak_free_cleaner_state(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """The frozen per-fold cleaner state, persisted for reuse on later rows."""
     state = fitted_state(spark, data_dir).select(
-        "fold", "feature", "n_distinct", "missing_frac", "keep", "median", "gap",
-        F.col("indicator_rank"))
+        "fold", "feature", "n_distinct", "missing_frac", "keep", "median", "gap", "indicator_rank",
+        "finite_min", "finite_max")
     path = out_path or work_path(spark, "cleaner_state")
     state.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def cleaned_matrix(idx: DataFrame, folds: DataFrame,
-                   params: cleaning.CleanerParams = cleaning.CleanerParams()) -> DataFrame:
+                   params: cleaning.CleanerParams = cleaning.CleanerParams(),
+                   model_input: bool = False) -> DataFrame:
     """Per fold and train/test unit: ``features`` array, ``columns`` names, ``role``."""
     state = cleaning.fit_state(cleaning.fold_long(idx, folds), params)
     arrays = cleaning.state_arrays(state)
     members = splits.fold_membership(idx, folds, keep=["unit_id", "row_idx", "ts", "fail", "sensors"])
-    return cleaning.apply_state(members, arrays).drop("sensors")
+    return cleaning.apply_state(members, arrays, model_input).drop("sensors")
 
 
 def cleaned_fold_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
