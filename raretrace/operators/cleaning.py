@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from raretrace.functions.columns import nan_to_null
 from raretrace.functions.quantiles import approx_quantiles, exact_quantiles
 from raretrace.operators import splits
 
@@ -45,7 +46,8 @@ def fold_long(indexed_units: DataFrame, folds: DataFrame, role: str = "train") -
         rows = rows.withColumn("role", F.lit("train"))
     else:
         rows = splits.fold_membership(indexed_units, folds, keep=["unit_id", "fail", "sensors"])
-    return rows.select("fold", "unit_id", "fail", "role", F.posexplode("sensors").alias("pos", "value"))
+    long = rows.select("fold", "unit_id", "fail", "role", F.posexplode("sensors").alias("pos", "value"))
+    return long.withColumn("value", nan_to_null(F.col("value")))
 
 
 def _profile(train_long: DataFrame) -> DataFrame:
@@ -129,8 +131,9 @@ def state_arrays(state: DataFrame) -> DataFrame:
 
 def cleaned_values(sensors, kept_pos, kept_median, ind_pos):
     """Array expression: kept sensors filled with medians, then 0/1 indicators."""
-    filled = F.transform(kept_pos, lambda p, i: F.coalesce(F.get(sensors, p), F.get(kept_median, i)))
-    flags = F.transform(ind_pos, lambda p: F.when(F.get(sensors, p).isNull(), F.lit(1.0)).otherwise(F.lit(0.0)))
+    filled = F.transform(kept_pos, lambda p, i: F.coalesce(nan_to_null(F.get(sensors, p)), F.get(kept_median, i)))
+    flags = F.transform(ind_pos, lambda p: F.when(nan_to_null(F.get(sensors, p)).isNull(), F.lit(1.0))
+                        .otherwise(F.lit(0.0)))
     return F.concat(filled, flags)
 
 
