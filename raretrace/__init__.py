@@ -16,4 +16,12 @@ unit, hundreds of sensor columns) and keeps every step a DataFrame job:
   jobs, checkpointed so that they survive restarts.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
+
+# Functions that run inside tasks (Arrow and pandas batch functions) are
+# shipped by value, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from raretrace.functions.columns import cycle_features, sensor_columns
 from raretrace.functions.quantiles import exact_quantiles
-from raretrace.operators import cleaning, correlation, detectors, iforest, metrics, smote, splits
+from raretrace.operators import cleaning, correlation, detectors, iforest, metrics, smote, splits, treeshap
 from raretrace.operators.cleaning import CleanerParams
 from raretrace.plans.common import indexed_units, materialize
 from raretrace.plans.feature_jobs import screened_clusters
@@ -347,3 +347,21 @@ def smote_oversampling(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.explode(F.arrays_zip(F.col("columns").alias("column"),
                                              F.col("features").alias("value"))).alias("c")).select(
         "fold", "unit_id", "sample", "synthetic", "label", "c.column", "c.value")
+
+
+def tree_attributions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per test unit, exact TreeSHAP attributions of each fold's boosted detector to every input column.
+
+    For a unit, the attributions plus the fold model's expected value add up
+    to the model's fail-class log-odds.
+    """
+    members = walk_forward_members(indexed_units(spark, data_dir))
+    cleaned = materialize(clean_members(members))
+    _, models = detectors.backtest(cleaned, detectors.GBT)
+    base = out_dir or work_path(spark, "models")
+    forests = {int(fold): treeshap.read_trees(spark, model, os.path.join(base, f"fold={fold}"))
+               for (fold, _seed), model in models.items()}
+    columns = {r["fold"]: list(r["columns"])
+               for r in cleaned.select("fold", "columns").dropDuplicates(["fold"]).collect()}
+    test = cleaned.where(F.col("role") == "test")
+    return treeshap.attribute(test, forests, columns)
