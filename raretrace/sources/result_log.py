@@ -14,10 +14,12 @@ object are set aside with their line number and a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from raretrace.operators.splits import dense_index
+
 LOG_SCHEMA = T.StructType([
     T.StructField("line_no", T.LongType(), False),
     T.StructField("line", T.StringType(), False),
@@ -99,10 +101,9 @@ def append(spark: SparkSession, log_path: str, rows: DataFrame) -> DataFrame:
             raise
         last = None
     start = (last or 0) + 1
-    lines = summary_lines(rows)
-    numbered = lines.withColumn("_k", F.monotonically_increasing_id())
-    # summaries hold one row per run or variant, so numbering them in one task is cheap
-    ordered = numbered.select(
-        (F.lit(start) + F.row_number().over(Window.orderBy("_k")) - 1).cast("long").alias("line_no"), "line")
+    lines = summary_lines(rows).withColumn("_k", F.monotonically_increasing_id())
+    # range-partitioned numbering: no task has to see every new line
+    numbered = dense_index(lines, [F.col("line"), F.col("_k")], "_i")
+    ordered = numbered.select((F.lit(start) + F.col("_i")).cast("long").alias("line_no"), "line")
     ordered.write.mode("append").parquet(log_path)
     return spark.read.schema(LOG_SCHEMA).parquet(log_path).where(F.col("line_no") >= start)
