@@ -51,18 +51,32 @@ def fold_long(indexed_units: DataFrame, folds: DataFrame, role: str = "train") -
 
 
 def _profile(train_long: DataFrame) -> DataFrame:
-    missing = F.col("value").isNull()
+    """Per fold and sensor: distinct values, missing rates by class and finite range.
+
+    Two plain aggregations instead of a distinct aggregate: the first collapses
+    repeated readings per ``(fold, pos, value)`` (combined map-side, so a
+    constant sensor leaves one row per task), the second counts the distinct
+    values and sums the class counts.  This avoids the row expansion Spark
+    uses to mix distinct and ordinary aggregates.
+    """
     fail = F.col("fail") == 1
-    return train_long.groupBy("fold", "pos").agg(
-        F.count_distinct(F.col("value") + F.lit(0.0)).alias("n_distinct"),
-        F.avg(missing.cast("double")).alias("missing_frac"),
-        F.count_if(fail).alias("_nf"),
-        F.count_if(~fail).alias("_np"),
-        F.count_if(fail & missing).alias("_mf"),
-        F.count_if(~fail & missing).alias("_mp"),
-        F.min(F.when(F.abs(F.col("value")) != F.lit(float("inf")), F.col("value"))).alias("finite_min"),
-        F.max(F.when(F.abs(F.col("value")) != F.lit(float("inf")), F.col("value"))).alias("finite_max"),
+    per_value = train_long.groupBy("fold", "pos", (F.col("value") + F.lit(0.0)).alias("value")).agg(
+        F.count(F.lit(1)).alias("_c"), F.count_if(fail).alias("_f"), F.count_if(~fail).alias("_p"))
+    missing = F.col("value").isNull()
+    finite = F.when(F.abs(F.col("value")) != F.lit(float("inf")), F.col("value"))
+    out = per_value.groupBy("fold", "pos").agg(
+        F.count("value").alias("n_distinct"),
+        F.sum("_c").alias("_n"),
+        F.sum(F.when(missing, F.col("_c")).otherwise(0)).alias("_m"),
+        F.sum("_f").alias("_nf"),
+        F.sum("_p").alias("_np"),
+        F.sum(F.when(missing, F.col("_f")).otherwise(0)).alias("_mf"),
+        F.sum(F.when(missing, F.col("_p")).otherwise(0)).alias("_mp"),
+        F.min(finite).alias("finite_min"),
+        F.max(finite).alias("finite_max"),
     )
+    return out.select("fold", "pos", "n_distinct", (F.col("_m") / F.col("_n")).alias("missing_frac"),
+                      "_nf", "_np", "_mf", "_mp", "finite_min", "finite_max")
 
 
 def column_profile(train_long: DataFrame) -> DataFrame:

@@ -69,7 +69,9 @@ def sample_rows(train: DataFrame, n_trees: int, psi_max: int, seed: int) -> Data
 
 def grow_forest(samples: DataFrame, train: DataFrame, seed: int) -> DataFrame:
     """Nodes of every tree, grown from its sampled rows."""
-    rows = samples.join(train.select("fold", "unit_id", "features"), ["fold", "unit_id"])
+    # samples hold at most folds x trees x psi rows, so the training rows are
+    # matched where they lie instead of being shuffled to the samples
+    rows = train.select("fold", "unit_id", "features").join(F.broadcast(samples), ["fold", "unit_id"])
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         fold = int(pdf["fold"].iloc[0])
@@ -136,14 +138,19 @@ def score(test: DataFrame, forest_rows: list, psi_by_fold: dict) -> DataFrame:
             if tbl.num_rows == 0:
                 continue
             folds = np.asarray(tbl.column("fold").to_numpy(zero_copy_only=False))
-            feats = tbl.column("features").to_pylist()
+            lists = tbl.column("features").combine_chunks()
+            starts = lists.offsets.to_numpy()[:-1]
+            lengths = np.diff(lists.offsets.to_numpy())
+            flat = lists.values.to_numpy(zero_copy_only=False).astype(np.float64)
             result = np.full(tbl.num_rows, np.nan)
             for fold in np.unique(folds):
                 rows = np.flatnonzero(folds == fold)
                 trees = packed.get(int(fold), [])
                 if not trees:
                     continue
-                xs = np.array([feats[i] for i in rows], dtype=np.float64)
+                # rows of one fold share the fold's column count
+                width = int(lengths[rows].max()) if len(rows) else 0
+                xs = flat[starts[rows][:, None] + np.arange(width)[None, :]]
                 total = np.zeros(len(rows))
                 for arr in trees:
                     node = np.zeros(len(rows), dtype=np.int64)
@@ -175,6 +182,9 @@ def isolation_forest(cleaned: DataFrame, n_trees: int = 300, psi_max: int = 256,
     forest = grow_forest(samples, train, seed)
     # the forest is bounded by folds x trees x 2 psi nodes, independent of the row count
     forest_rows = forest.collect()
-    psi = {r["fold"]: r["psi"] for r in samples.groupBy("fold", "tree").count().groupBy("fold").agg(
-        F.max("count").alias("psi")).collect()}
+    psi: dict = {}
+    for r in forest_rows:
+        if r["node"] == 0:
+            # a tree's root holds its whole sample
+            psi[r["fold"]] = max(psi.get(r["fold"], 0), r["size"])
     return score(test, forest_rows, psi)
