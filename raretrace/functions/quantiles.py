@@ -10,7 +10,10 @@ instead runs two passes:
 2. one more scan counts the values below ``lo`` and collects only the values
    inside ``[lo, hi]`` - a band of about ``2 * margin / accuracy`` of the group.
 
-The order statistic is then picked from the sorted band.  The bracket is
+The order statistic is then picked from the sorted band.  The sketch accuracy
+grows with the largest group so that a band never holds more than about
+``BAND_CAP`` values: a group of ten billion values is bracketed as tightly,
+in values gathered per task, as one of a million.  The bracket is
 verified from the exact counts.  A group whose bracket missed - in practice a
 group smaller than about ``accuracy / margin`` values, where both probes hit
 the same value - is picked from all of its values instead, which for such a
@@ -33,6 +36,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
 MARGIN = 3.0  # bracket half-width, in units of the sketch's rank error
+BAND_CAP = 200_000  # most values one group's band may gather into one task
 
 
 def _interpolate(lo_val, hi_val, frac, method: str = "linear"):
@@ -45,13 +49,25 @@ def _interpolate(lo_val, hi_val, frac, method: str = "linear"):
     return F.when((frac == 0) | (lo_val == hi_val), lo_val).otherwise(between)
 
 
+def band_accuracy(largest_group: int) -> int:
+    """Sketch accuracy whose bracket around a quantile holds at most about ``BAND_CAP`` values."""
+    return max(DEFAULT_ACCURACY, int(math.ceil(2.0 * (MARGIN + 1.0) * largest_group / BAND_CAP)))
+
+
 def exact_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[float],
-                    accuracy: int = DEFAULT_ACCURACY, method: str = "linear") -> DataFrame:
+                    accuracy: int | None = None, method: str = "linear",
+                    largest_group: int | None = None) -> DataFrame:
     """Per group: ``m`` (non-NULL count) and ``q_0 .. q_{len(probs)-1}``.
 
     NULL values are ignored; a group with no values gets NULL quantiles.
+    ``accuracy`` defaults to ``band_accuracy`` of the largest group, which is
+    counted first unless the caller knows it (``largest_group``).
     """
     v = values.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    if accuracy is None:
+        if largest_group is None:
+            largest_group = v.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+        accuracy = band_accuracy(int(largest_group))
     delta = MARGIN / accuracy
     lo_p = [max(0.0, p - delta) for p in probs]
     hi_p = [min(1.0, p + delta) for p in probs]

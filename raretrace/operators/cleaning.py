@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from raretrace.functions.columns import nan_to_null
 from raretrace.functions.quantiles import approx_quantiles, exact_quantiles
 from raretrace.operators import splits
+from raretrace.session import checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -76,6 +77,7 @@ def _profile(train_long: DataFrame) -> DataFrame:
         F.max(finite).alias("finite_max"),
     )
     return out.select("fold", "pos", "n_distinct", (F.col("_m") / F.col("_n")).alias("missing_frac"),
+                      (F.col("_n") - F.col("_m")).alias("n_present"),
                       "_nf", "_np", "_mf", "_mp", "finite_min", "finite_max")
 
 
@@ -89,7 +91,7 @@ def _decisions(profile: DataFrame, params: CleanerParams) -> DataFrame:
     gap = F.when((F.col("_nf") > 0) & (F.col("_np") > 0),
                  F.abs(F.col("_mf") / F.col("_nf") - F.col("_mp") / F.col("_np")))
     d = profile.select("fold", "pos", "n_distinct", "missing_frac", keep.alias("keep"),
-                       F.when(keep, gap).alias("gap"), "finite_min", "finite_max")
+                       F.when(keep, gap).alias("gap"), "finite_min", "finite_max", "n_present")
     eligible = F.col("keep") & F.col("gap").isNotNull() & (F.col("gap") >= F.lit(params.min_gap))
     # one row per sensor within a fold: the ranking window is bounded by the schema
     by_gap = Window.partitionBy("fold", eligible).orderBy(F.desc("gap"), F.asc("pos"))
@@ -106,13 +108,17 @@ def fit_state(train_long: DataFrame, params: CleanerParams = CleanerParams(),
     Columns: ``fold, pos, feature, n_distinct, missing_frac, keep, median, gap, indicator_rank``.
     ``median_accuracy`` switches the medians to a sketch with that accuracy.
     """
-    decisions = _decisions(_profile(train_long), params)
+    # folds x sensors rows, used three times below: written once
+    checkpoint_root(train_long.sparkSession)
+    decisions = _decisions(_profile(train_long), params).checkpoint()
     kept = decisions.where("keep").select("fold", "pos")
     kept_values = train_long.join(F.broadcast(kept), ["fold", "pos"], "left_semi")
     if median_accuracy:
         med = approx_quantiles(kept_values, ["fold", "pos"], "value", [0.5], median_accuracy)
     else:
-        med = exact_quantiles(kept_values, ["fold", "pos"], "value", [0.5], method="midpoint")
+        largest = decisions.where("keep").agg(F.max("n_present")).first()[0] or 0
+        med = exact_quantiles(kept_values, ["fold", "pos"], "value", [0.5], method="midpoint",
+                              largest_group=largest)
     med = med.select("fold", "pos", F.col("q_0").alias("median"))
     state = decisions.join(med, ["fold", "pos"], "left")
     return state.select(

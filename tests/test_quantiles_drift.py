@@ -30,6 +30,20 @@ def test_quantiles_match_numpy_small_and_large_groups(spark):
         assert [got[g][f"q_{i}"] for i in range(9)] == list(expected)
 
 
+def test_band_stays_small_when_the_sketch_accuracy_grows(spark, monkeypatch):
+    from raretrace.functions import quantiles
+
+    monkeypatch.setattr(quantiles, "BAND_CAP", 10)
+    assert quantiles.band_accuracy(60000) == 48000
+    rng = np.random.default_rng(5)
+    data = rng.normal(size=60000)
+    df = spark.createDataFrame([(0, float(x)) for x in data], "g int, v double").repartition(4)
+    probs = [0.01, 0.5, 0.99]
+    got = exact_quantiles(df, ["g"], "v", probs).first()
+    assert got["m"] == 60000
+    assert [got[f"q_{i}"] for i in range(3)] == list(np.quantile(data, probs))
+
+
 def psi_of(spark, base, cur):
     rows = [(0, 0, float(x)) for x in base] + [(0, 1, float(x)) for x in cur]
     df = spark.createDataFrame(rows, "k int, side int, value double")
