@@ -51,32 +51,45 @@ def fold_long(indexed_units: DataFrame, folds: DataFrame, role: str = "train") -
     return long.withColumn("value", nan_to_null(F.col("value")))
 
 
+def distinct_values(train_long: DataFrame) -> DataFrame:
+    """Per fold and sensor, the number of distinct non-missing values: ``fold, pos, n_distinct``.
+
+    A training row belongs to several overlapping folds.  Readings are first
+    grouped by sensor and value, carrying the set of folds the value occurs
+    in, and only then fanned out to folds, so each distinct value crosses the
+    shuffle once rather than once per fold.
+    """
+    present = train_long.where(F.col("value").isNotNull())
+    per_value = present.groupBy("pos", (F.col("value") + F.lit(0.0)).alias("value")).agg(
+        F.collect_set("fold").alias("_folds"))
+    return per_value.select("pos", F.explode("_folds").alias("fold")).groupBy("fold", "pos").agg(
+        F.count(F.lit(1)).alias("n_distinct"))
+
+
 def _profile(train_long: DataFrame) -> DataFrame:
     """Per fold and sensor: distinct values, missing rates by class and finite range.
 
-    Two plain aggregations instead of a distinct aggregate: the first collapses
-    repeated readings per ``(fold, pos, value)`` (combined map-side, so a
-    constant sensor leaves one row per task), the second counts the distinct
-    values and sums the class counts.  This avoids the row expansion Spark
-    uses to mix distinct and ordinary aggregates.
+    The counts and extremes are ordinary aggregates, combined map-side into
+    one row per fold and sensor per task; the distinct count comes from
+    ``distinct_values``.  Splitting them avoids the row expansion Spark uses
+    to mix distinct and ordinary aggregates.
     """
-    fail = F.col("fail") == 1
-    per_value = train_long.groupBy("fold", "pos", (F.col("value") + F.lit(0.0)).alias("value")).agg(
-        F.count(F.lit(1)).alias("_c"), F.count_if(fail).alias("_f"), F.count_if(~fail).alias("_p"))
     missing = F.col("value").isNull()
+    fail = F.col("fail") == 1
     finite = F.when(F.abs(F.col("value")) != F.lit(float("inf")), F.col("value"))
-    out = per_value.groupBy("fold", "pos").agg(
-        F.count("value").alias("n_distinct"),
-        F.sum("_c").alias("_n"),
-        F.sum(F.when(missing, F.col("_c")).otherwise(0)).alias("_m"),
-        F.sum("_f").alias("_nf"),
-        F.sum("_p").alias("_np"),
-        F.sum(F.when(missing, F.col("_f")).otherwise(0)).alias("_mf"),
-        F.sum(F.when(missing, F.col("_p")).otherwise(0)).alias("_mp"),
+    stats = train_long.groupBy("fold", "pos").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(missing).alias("_m"),
+        F.count_if(fail).alias("_nf"),
+        F.count_if(~fail).alias("_np"),
+        F.count_if(fail & missing).alias("_mf"),
+        F.count_if(~fail & missing).alias("_mp"),
         F.min(finite).alias("finite_min"),
         F.max(finite).alias("finite_max"),
     )
-    return out.select("fold", "pos", "n_distinct", (F.col("_m") / F.col("_n")).alias("missing_frac"),
+    out = stats.join(distinct_values(train_long), ["fold", "pos"], "left")
+    return out.select("fold", "pos", F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"),
+                      (F.col("_m") / F.col("_n")).alias("missing_frac"),
                       (F.col("_n") - F.col("_m")).alias("n_present"),
                       "_nf", "_np", "_mf", "_mp", "finite_min", "finite_max")
 
