@@ -12,9 +12,12 @@ and distinct score ``t`` with ``pos``/``neg`` = units at exactly ``t`` and
 The running sums ``tp``/``fp`` need a global order of scores within each
 group.  A window over a whole group runs in one task, and a run or fold may
 hold a large share of all rows.  So scores are first reduced to distinct
-values (map-side), then cut into score buckets by a fixed monotone map; the
-per-bucket totals are small and their running sums give each bucket's
-offset; only the distinct scores inside one bucket share a window partition.
+values (map-side), then cut into score buckets by a monotone map fitted to
+each group (centred on the group's median and scaled by its interquartile
+range, so a group whose scores crowd into a narrow range still spreads over
+all buckets); the per-bucket totals are small and their running sums give
+each bucket's offset; only the distinct scores inside one bucket share a
+window partition.
 """
 
 from __future__ import annotations
@@ -29,14 +32,34 @@ TARGET_PRECISION = 0.25
 SCORECARD_COLUMNS = ["n_test", "n_fail_test", "roc_auc", "pr_auc", "recall_at_target", "threshold"]
 
 
-def score_bucket(score: Column, buckets: int = SCORE_BUCKETS) -> Column:
+def score_bucket(score: Column, buckets: int = SCORE_BUCKETS, centre: Column | None = None,
+                 scale: Column | None = None) -> Column:
     """A non-decreasing bucket number of a score, valid for any double.
 
-    ``0.5 + atan(s)/pi`` maps the real line monotonically into [0, 1], so equal
-    scores share a bucket and a higher bucket always holds higher scores.
+    ``0.5 + atan((s - centre) / scale)/pi`` maps the real line monotonically
+    into [0, 1] for a positive ``scale``, so equal scores share a bucket and a
+    higher bucket always holds higher scores.  NaN, which Spark orders above
+    every number, goes to the last bucket.
     """
-    unit = F.lit(0.5) + F.atan(score) / F.lit(math.pi)
-    return F.least(F.floor(unit * F.lit(float(buckets))), F.lit(buckets - 1)).cast("int")
+    z = score if centre is None else (score - centre) / scale
+    unit = F.lit(0.5) + F.atan(z) / F.lit(math.pi)
+    bucket = F.least(F.floor(unit * F.lit(float(buckets))), F.lit(buckets - 1)).cast("int")
+    return F.when(F.isnan(score), F.lit(buckets - 1)).otherwise(bucket)
+
+
+def _bucket_scale(pts: DataFrame, g: list[str]) -> DataFrame:
+    """Per group: median and spread of its distinct scores, for ``score_bucket``.
+
+    One row per group.  The spread is the interquartile range, else the range,
+    else 1, so it is always positive.
+    """
+    finite = F.when(~F.isnan("threshold") & (F.abs(F.col("threshold")) != F.lit(math.inf)), F.col("threshold"))
+    stats = pts.groupBy(*g).agg(F.percentile_approx(finite, [0.25, 0.5, 0.75], 1000).alias("_q"),
+                                F.min(finite).alias("_lo"), F.max(finite).alias("_hi"))
+    iqr = F.col("_q")[2] - F.col("_q")[0]
+    spread = F.coalesce(F.when(iqr > 0, iqr), F.when(F.col("_hi") > F.col("_lo"), F.col("_hi") - F.col("_lo")),
+                        F.lit(1.0))
+    return stats.select(*g, F.coalesce(F.col("_q")[1], F.lit(0.0)).alias("_centre"), spread.alias("_scale"))
 
 
 def pr_curve(scores: DataFrame, group_cols: list[str], score_col: str = "score",
@@ -53,8 +76,15 @@ def pr_curve(scores: DataFrame, group_cols: list[str], score_col: str = "score",
         .groupBy(*g, F.col(score_col).alias("threshold"))
         .agg(F.count_if(F.col(label_col) == 1).alias("pos"),
              F.count_if(F.col(label_col) != 1).alias("neg"))
-        .withColumn("_b", score_bucket(F.col("threshold"), buckets))
     )
+    keys = g or ["_all"]
+    if not g:
+        pts = pts.withColumn("_all", F.lit(0))
+    # one row per group: bounded by the number of groups, not by rows
+    scale = F.broadcast(_bucket_scale(pts, keys))
+    pts = pts.join(scale, keys).withColumn(
+        "_b", score_bucket(F.col("threshold"), buckets, F.col("_centre"), F.col("_scale"))).drop(
+        "_centre", "_scale", "_all")
     per_bucket = pts.groupBy(*g, "_b").agg(F.sum("pos").alias("_bpos"), F.sum("neg").alias("_bneg"))
     above = Window.partitionBy(*g).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*g)

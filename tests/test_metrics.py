@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from raretrace.operators import metrics
 
@@ -85,3 +86,26 @@ def test_fixed_cutoff_zero_denominators(spark):
     df = spark.createDataFrame([(0, 0, 0.1), (0, 1, 0.2)], "g int, label int, score double")
     r = metrics.fixed_cutoff(df, ["g"]).first()
     assert (r["tp"], r["fp"], r["fn"], r["precision"], r["recall"]) == (0, 0, 1, 0.0, 0.0)
+
+
+def test_crowded_and_wide_scores_spread_over_buckets_and_stay_exact(spark):
+    rng = np.random.default_rng(11)
+    n = 400
+    labels = (rng.random(n) < 0.15).astype(int)
+    crowded = 1000.0 + rng.random(n) * 1e-3 + labels * 2e-4  # all inside one bucket of a fixed map
+    wide = np.concatenate([rng.normal(size=n - 4) * 1e6, [math.inf, -math.inf, 0.0, 0.0]])
+    rows = [(0, int(a), float(b)) for a, b in zip(labels, crowded)] + [
+        (1, int(a), float(b)) for a, b in zip(labels, wide)]
+    got = card(spark, rows)
+    for g, sc in ((0, crowded), (1, wide)):
+        roc, ap, rec, thr = brute(labels, sc)
+        assert math.isclose(got[g]["roc_auc"], roc, abs_tol=1e-12)
+        assert math.isclose(got[g]["pr_auc"], ap, abs_tol=1e-12)
+        assert math.isclose(got[g]["recall_at_target"], rec) and got[g]["threshold"] == thr
+    df = spark.createDataFrame(rows, "g int, label int, score double")
+    pts = df.where("g = 0").groupBy("g", F.col("score").alias("threshold")).count()
+    scale = metrics._bucket_scale(pts, ["g"])
+    used = pts.join(scale, "g").select(
+        metrics.score_bucket(F.col("threshold"), centre=F.col("_centre"), scale=F.col("_scale")).alias("b")
+    ).distinct().count()
+    assert used > 100
