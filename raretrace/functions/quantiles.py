@@ -7,17 +7,19 @@ instead runs two passes:
 1. a mergeable sketch (``percentile_approx``) brackets each wanted order
    statistic between two values ``lo`` and ``hi`` whose ranks are known to lie
    just below and just above it;
-2. one more scan counts the values below ``lo`` and collects only the values
-   inside ``[lo, hi]`` - a band of about ``2 * margin / accuracy`` of the group.
-
-The order statistic is then picked from the sorted band.  The sketch accuracy
-grows with the largest group so that a band never holds more than about
-``BAND_CAP`` values: a group of ten billion values is bracketed as tightly,
-in values gathered per task, as one of a million.  The bracket is
-verified from the exact counts.  A group whose bracket missed - in practice a
-group smaller than about ``accuracy / margin`` values, where both probes hit
-the same value - is picked from all of its values instead, which for such a
-group is a small array.
+2. one more scan counts the values below ``lo`` and counts each distinct
+   value inside ``[lo, hi]`` (combined map-side, so a value repeated a
+   billion times is one row).
+
+A running count over the band's distinct values, ordered within the group
+and wanted quantile, gives each value its span of ranks, and the order
+statistics are read off those spans.  The sketch accuracy grows with the
+largest group so that a band never holds more than about ``BAND_CAP``
+distinct values: a group of ten billion values is bracketed as tightly, in
+rows per window partition, as one of a million.  The bracket is verified from
+the exact counts.  A group whose bracket missed - in practice a group smaller
+than about ``accuracy / margin`` values - is picked from all of its distinct
+values instead, which for such a group is a small set.
 
 Quantiles interpolate linearly between order statistics, as NumPy does by
 default: with ``h = (m - 1) * p`` and ``t = h - floor(h)`` between ``a = x[floor(h)]``
@@ -31,7 +33,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
@@ -71,52 +73,71 @@ def exact_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[
     delta = MARGIN / accuracy
     lo_p = [max(0.0, p - delta) for p in probs]
     hi_p = [min(1.0, p + delta) for p in probs]
+    k = len(probs)
     stats = v.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("m"),
         F.percentile_approx("_v", lo_p + hi_p, accuracy).alias("_br"),
     )
-    k = len(probs)
     # one row per group and a handful of doubles: bounded by the number of groups
     banded = v.join(F.broadcast(stats), keys)
-    aggs = [F.first("m").alias("m")]
-    for i in range(k):
-        lo = F.col("_br")[i]
-        hi = F.col("_br")[k + i]
-        aggs.append(F.count_if(F.col("_v") < lo).alias(f"_below{i}"))
-        aggs.append(F.collect_list(F.when((F.col("_v") >= lo) & (F.col("_v") <= hi), F.col("_v"))).alias(f"_band{i}"))
-    picked = banded.groupBy(*keys).agg(*aggs)
-    cols = []
-    ok = F.lit(True)
-    for i, p in enumerate(probs):
-        value, valid = _pick(F.array_sort(F.col(f"_band{i}")), F.col(f"_below{i}"), p, method)
-        cols.append(F.when(valid, value).alias(f"q_{i}"))
-        ok = ok & valid
-    result = picked.select(*keys, "m", *cols, ok.alias("_ok"))
-    good = result.where("_ok").drop("_ok")
-    missed = result.where(~F.col("_ok")).select(*keys)
+    lo_of = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.get(F.col("_br"), i))
+    below = banded.groupBy(*keys).agg(
+        F.first("m").alias("m"), *[F.count_if(F.col("_v") < F.col("_br")[i]).alias(f"_below{i}") for i in range(k)])
+    inside = F.filter(F.sequence(F.lit(0), F.lit(k - 1)),
+                      lambda i: (F.col("_v") >= F.get(lo_of, i)) & (F.col("_v") <= F.get(F.col("_br"), i + k)))
+    band = banded.select(*keys, F.explode(inside).alias("_i"), "_v").groupBy(*keys, "_i", "_v").agg(
+        F.count(F.lit(1)).alias("_c"))
+    picked = _pick_from_counts(band, below, keys, probs, method)
+    good = picked.where("_ok").drop("_ok")
+    missed = picked.where(~F.col("_ok")).select(*keys)
     # A bracket can miss when a group is small (both sketch probes land on the
     # same value) or, in principle, when the sketch errs; those groups are
-    # picked from all their values, the same way.
-    whole = v.join(missed, keys, "left_semi").groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("m"), F.array_sort(F.collect_list("_v")).alias("_all"))
-    redone = whole.select(*keys, "m", *[_pick(F.col("_all"), F.lit(0), p, method)[0].alias(f"q_{i}")
-                                        for i, p in enumerate(probs)])
+    # picked from all their distinct values, the same way.
+    rest = v.join(missed, keys, "left_semi")
+    whole = rest.select(*keys, F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_i"), "_v").groupBy(
+        *keys, "_i", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    rest_rows = rest.groupBy(*keys).agg(F.count(F.lit(1)).alias("m")).select(
+        *keys, "m", *[F.lit(0).cast("long").alias(f"_below{i}") for i in range(k)])
+    redone = _pick_from_counts(whole, rest_rows, keys, probs, method).drop("_ok")
     return good.unionByName(redone)
 
 
-def _pick(band, below, p: float, method: str):
-    """The quantile ``p`` from a sorted band that starts after ``below`` smaller values.
+def _pick_from_counts(band: DataFrame, rows: DataFrame, keys: list[str], probs: list[float],
+                      method: str) -> DataFrame:
+    """Order statistics from counted distinct values.
 
-    Returns ``(value, valid)``; ``valid`` is false when the band does not hold
-    both order statistics the interpolation needs.
+    ``band``: ``keys..., _i, _v, _c`` (distinct values of the band of quantile
+    ``_i`` and their counts); ``rows``: ``keys..., m, _below0..``.  A running
+    count orders each band; the value whose rank span covers rank ``r`` is
+    the order statistic ``x[r]``.  Returns ``keys..., m, q_i..., _ok``.
     """
-    h = (F.col("m") - 1).cast("double") * F.lit(float(p))
-    r_lo = F.floor(h).cast("long")
-    r_hi = F.ceil(h).cast("long")
-    valid = (below <= r_lo) & (below + F.size(band) > r_hi)
-    x_lo = F.element_at(band, (r_lo - below + 1).cast("int"))
-    x_hi = F.element_at(band, (r_hi - below + 1).cast("int"))
-    return _interpolate(x_lo, x_hi, h - F.floor(h), method), valid
+    k = len(probs)
+    order = Window.partitionBy(*keys, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding,
+                                                                      Window.currentRow)
+    spans = band.select(*keys, "_i", "_v", (F.sum("_c").over(order) - F.col("_c")).alias("_from"),
+                        F.sum("_c").over(order).alias("_to"))
+    joined = spans.join(rows, keys)
+    aggs = []
+    for i, p in enumerate(probs):
+        h = (F.col("m") - 1).cast("double") * F.lit(float(p))
+        start = F.col("_from") + F.col(f"_below{i}")
+        end = F.col("_to") + F.col(f"_below{i}")
+        this = F.col("_i") == i
+        for name, r in (("lo", F.floor(h)), ("hi", F.ceil(h))):
+            covers = this & (start <= r) & (r < end)
+            aggs.append(F.max(F.when(covers, F.col("_v"))).alias(f"_x{name}{i}"))
+            aggs.append(F.max(covers.cast("int")).alias(f"_has{name}{i}"))
+    per_group = joined.groupBy(*keys).agg(F.first("m").alias("m"), *aggs)
+    cols = []
+    ok = F.lit(True)
+    for i, p in enumerate(probs):
+        h = (F.col("m") - 1).cast("double") * F.lit(float(p))
+        valid = (F.col(f"_haslo{i}") == 1) & (F.col(f"_hashi{i}") == 1)
+        q = _interpolate(F.col(f"_xlo{i}"), F.col(f"_xhi{i}"), h - F.floor(h), method)
+        cols.append(F.when(valid, q).alias(f"q_{i}"))
+        ok = ok & F.coalesce(valid, F.lit(False))
+    # every group has band rows: the sketch's probes are values of the group
+    return per_group.select(*keys, "m", *cols, ok.alias("_ok"))
 
 
 def approx_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[float],

@@ -93,3 +93,14 @@ def test_spearman_published_p(spark):
     dens = math.gamma(5) / (math.sqrt(9 * math.pi) * math.gamma(4.5)) * (1 + grid ** 2 / 9) ** -5
     p = 2 * np.trapezoid(dens, grid)
     assert math.isclose(r["spearman_p"], p, abs_tol=1e-5)
+
+
+def test_heavily_repeated_value_is_counted_not_gathered(spark):
+    rng = np.random.default_rng(9)
+    data = np.concatenate([np.zeros(30000), np.round(rng.normal(size=20000), 4), np.full(5, np.inf)])
+    df = spark.createDataFrame([(0, float(x)) for x in data], "g int, v double").repartition(4)
+    probs = [0.1, 0.3, 0.59, 0.6, 0.61, 0.9]
+    got = exact_quantiles(df, ["g"], "v", probs).first()
+    assert [got[f"q_{i}"] for i in range(len(probs))] == list(np.quantile(data, probs))
+    med = exact_quantiles(df, ["g"], "v", [0.5], method="midpoint").first()
+    assert med["q_0"] == float(np.median(data))
