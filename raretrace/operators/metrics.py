@@ -77,14 +77,16 @@ def pr_curve(scores: DataFrame, group_cols: list[str], score_col: str = "score",
         .agg(F.count_if(F.col(label_col) == 1).alias("pos"),
              F.count_if(F.col(label_col) != 1).alias("neg"))
     )
-    keys = g or ["_all"]
+    keys = g or ["_one_group"]
     if not g:
-        pts = pts.withColumn("_all", F.lit(0))
+        pts = pts.withColumn("_one_group", F.lit(0))
     # one row per group: bounded by the number of groups, not by rows
     scale = F.broadcast(_bucket_scale(pts, keys))
     pts = pts.join(scale, keys).withColumn(
         "_b", score_bucket(F.col("threshold"), buckets, F.col("_centre"), F.col("_scale"))).drop(
-        "_centre", "_scale", "_all")
+        "_centre", "_scale")
+    if not g:
+        pts = pts.drop("_one_group")
     per_bucket = pts.groupBy(*g, "_b").agg(F.sum("pos").alias("_bpos"), F.sum("neg").alias("_bneg"))
     above = Window.partitionBy(*g).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*g)

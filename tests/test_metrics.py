@@ -109,3 +109,13 @@ def test_crowded_and_wide_scores_spread_over_buckets_and_stay_exact(spark):
         metrics.score_bucket(F.col("threshold"), centre=F.col("_centre"), scale=F.col("_scale")).alias("b")
     ).distinct().count()
     assert used > 100
+
+
+def test_curve_with_no_group_and_with_any_group_name(spark):
+    rows = [(0, 0.1), (0, 0.4), (1, 0.35), (1, 0.8)]
+    df = spark.createDataFrame(rows, "label int, score double")
+    whole = metrics.curve_metrics(metrics.pr_curve(df, []), []).first()
+    named = df.withColumn("_all", F.lit(1))
+    grouped = metrics.curve_metrics(metrics.pr_curve(named, ["_all"]), ["_all"]).first()
+    assert math.isclose(whole["pr_auc"], 0.833333, abs_tol=1e-6) and whole["roc_auc"] == 0.75
+    assert grouped["pr_auc"] == whole["pr_auc"] and grouped["_all"] == 1
