@@ -2,7 +2,8 @@
 
 ``F.percentile`` is exact but keeps every distinct value of a group in one
 aggregation buffer, which does not scale to long groups.  ``exact_quantiles``
-instead runs two passes:
+counts each group first.  A group of at most ``BAND_CAP`` values is sorted
+whole.  A longer group runs two more passes:
 
 1. a mergeable sketch (``percentile_approx``) brackets each wanted order
    statistic between two values ``lo`` and ``hi`` whose ranks are known to lie
@@ -36,6 +37,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from raretrace.session import checkpoint_root
+
 DEFAULT_ACCURACY = 10000
 MARGIN = 3.0  # bracket half-width, in units of the sketch's rank error
 BAND_CAP = 200_000  # most values one group's band may gather into one task
@@ -57,19 +60,32 @@ def band_accuracy(largest_group: int) -> int:
 
 
 def exact_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[float],
-                    accuracy: int | None = None, method: str = "linear",
-                    largest_group: int | None = None) -> DataFrame:
+                    accuracy: int | None = None, method: str = "linear") -> DataFrame:
     """Per group: ``m`` (non-NULL count) and ``q_0 .. q_{len(probs)-1}``.
 
-    NULL values are ignored; a group with no values gets NULL quantiles.
-    ``accuracy`` defaults to ``band_accuracy`` of the largest group, which is
-    counted first unless the caller knows it (``largest_group``).
+    NULL values are ignored; groups without values are absent.  Groups of at
+    most ``BAND_CAP`` values are sorted whole (no larger than one band);
+    longer groups are bracketed by a sketch whose ``accuracy`` defaults to
+    ``band_accuracy`` of the largest group.
     """
     v = values.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    if accuracy is None:
-        if largest_group is None:
-            largest_group = v.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-        accuracy = band_accuracy(int(largest_group))
+    checkpoint_root(values.sparkSession)
+    # one row per group, read twice below: written once
+    sizes = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("m")).checkpoint()
+    largest = sizes.agg(F.max("m")).first()[0] or 0
+    small_v = v.join(F.broadcast(sizes.where(F.col("m") <= BAND_CAP)), keys)
+    small = small_v.groupBy(*keys).agg(F.first("m").alias("m"), F.array_sort(F.collect_list("_v")).alias("_all"))
+    out = small.select(*keys, "m", *[_pick(F.col("_all"), F.lit(0), p, method)[0].alias(f"q_{i}")
+                                     for i, p in enumerate(probs)])
+    if largest <= BAND_CAP:
+        return out
+    large_v = v.join(F.broadcast(sizes.where(F.col("m") > BAND_CAP).select(*keys)), keys, "left_semi")
+    return out.unionByName(_banded_quantiles(large_v, keys, probs, accuracy or band_accuracy(largest), method))
+
+
+def _banded_quantiles(v: DataFrame, keys: list[str], probs: list[float], accuracy: int,
+                      method: str) -> DataFrame:
+    """Sketch bracket, counted band and running counts, for long groups of ``keys..., _v``."""
     delta = MARGIN / accuracy
     lo_p = [max(0.0, p - delta) for p in probs]
     hi_p = [min(1.0, p + delta) for p in probs]
@@ -102,6 +118,21 @@ def exact_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[
     return good.unionByName(redone)
 
 
+def _pick(band, below, p: float, method: str):
+    """The quantile ``p`` from a sorted array that starts after ``below`` smaller values.
+
+    Returns ``(value, valid)``; ``valid`` is false when the array does not hold
+    both order statistics the interpolation needs.
+    """
+    h = (F.col("m") - 1).cast("double") * F.lit(float(p))
+    r_lo = F.floor(h).cast("long")
+    r_hi = F.ceil(h).cast("long")
+    valid = (below <= r_lo) & (below + F.size(band) > r_hi)
+    x_lo = F.element_at(band, (r_lo - below + 1).cast("int"))
+    x_hi = F.element_at(band, (r_hi - below + 1).cast("int"))
+    return _interpolate(x_lo, x_hi, h - F.floor(h), method), valid
+
+
 def _pick_from_counts(band: DataFrame, rows: DataFrame, keys: list[str], probs: list[float],
                       method: str) -> DataFrame:
     """Order statistics from counted distinct values.

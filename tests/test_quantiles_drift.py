@@ -95,7 +95,10 @@ def test_spearman_published_p(spark):
     assert math.isclose(r["spearman_p"], p, abs_tol=1e-5)
 
 
-def test_heavily_repeated_value_is_counted_not_gathered(spark):
+def test_heavily_repeated_value_is_counted_not_gathered(spark, monkeypatch):
+    from raretrace.functions import quantiles
+
+    monkeypatch.setattr(quantiles, "BAND_CAP", 1000)
     rng = np.random.default_rng(9)
     data = np.concatenate([np.zeros(30000), np.round(rng.normal(size=20000), 4), np.full(5, np.inf)])
     df = spark.createDataFrame([(0, float(x)) for x in data], "g int, v double").repartition(4)
