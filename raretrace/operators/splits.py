@@ -143,6 +143,36 @@ def train_rows(indexed: DataFrame, folds: DataFrame, keep: list[str] | None = No
     return indexed.join(F.broadcast(folds), cond).select("fold", *keep)
 
 
+def train_segments(folds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut the time axis at every train boundary of ``folds``.
+
+    Returns ``segments`` (``seg, seg_start, seg_end``), the ranges between
+    consecutive boundaries, and ``cover`` (``fold, seg``), the segments whose
+    union is each fold's training range.  Each unit lies in at most one
+    segment, so statistics that merge (counts, sums, class moments) can be
+    taken once per segment and then combined per fold, instead of copying
+    each unit into every expanding fold that trains on it.  Both tables have
+    at most ``2k`` and ``2k * k`` rows for ``k`` folds.
+    """
+    bounds = folds.select(F.explode(F.array("train_start", "train_end")).alias("b")).distinct()
+    # one row per distinct boundary: at most 2k rows in the single window task
+    nxt = F.lead("b").over(Window.orderBy("b"))
+    segments = (bounds.select(F.col("b").alias("seg_start"), nxt.alias("seg_end"))
+                .where(F.col("seg_end").isNotNull())
+                .select(F.col("seg_start").alias("seg"), "seg_start", "seg_end"))
+    inside = (F.col("seg_start") >= F.col("train_start")) & (F.col("seg_end") <= F.col("train_end"))
+    cover = segments.join(F.broadcast(folds.select("fold", "train_start", "train_end")), inside).select("fold", "seg")
+    return segments, cover
+
+
+def segment_rows(indexed: DataFrame, segments: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Units inside some training range, each once, tagged with its ``seg``."""
+    keep = keep if keep is not None else list(indexed.columns)
+    idx = F.col("row_idx")
+    cond = (idx >= F.col("seg_start")) & (idx < F.col("seg_end"))
+    return indexed.join(F.broadcast(segments), cond).select("seg", *keep)
+
+
 def row_count_windows(indexed: DataFrame, n: Column, min_size: int = 120, per: int = 12,
                       min_windows: int = 3, fail_if_few: bool = True) -> DataFrame:
     """Tumbling windows of ``w = max(min_size, floor(n/per))`` rows; the partial tail is dropped.

@@ -128,3 +128,52 @@ def test_cluster_reduction_mean_and_sum(spark):
     total = {(r["unit_id"], r["column"]): r["value"]
              for r in correlation.reduce_clusters(rows, clusters, method="sum").collect()}
     assert total[(2, "cluster_0_sum")] == 0.0 and total[(1, "cluster_2_sum")] == 3.0
+
+
+def _segment_case(spark, n=90):
+    # made-up readings: a failing-class shift, missing and non-finite values, repeated values
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(n):
+        fail = int(i % 7 == 0 or i == 3)
+        a = float(rng.normal() + fail)
+        b = None if i % 11 == 0 else (math.nan if i % 13 == 0 else float(rng.integers(0, 3)))
+        c = math.inf if i == 40 else 2.5
+        rows.append((1000 + i, i, fail, [a, b, c]))
+    return units_df(spark, rows)
+
+
+def _by_fold_pos(df):
+    return {(r["fold"], r["pos"]): (r["n"], r["present"], r["f_stat"]) for r in df.collect()}
+
+
+def test_anova_by_segment_matches_expanded_folds(spark):
+    idx = _segment_case(spark)
+    n_df = splits.unit_count(idx)
+    for folds in (splits.walk_forward_folds(n_df, k=4, embargo=3), splits.rolling_folds(n_df, k=4, rolling_frac=0.3)):
+        train = splits.train_rows(idx, folds, keep=["fail", "sensors"])
+        expanded = features.anova_f(
+            train.select("fold", "fail", F.posexplode("sensors").alias("pos", "value")), ["fold"], drop_empty=False)
+        segments, cover = splits.train_segments(folds)
+        seg_rows = splits.segment_rows(idx, segments, keep=["fail", "sensors"])
+        merged = features.anova_f_by_segment(
+            seg_rows.select("seg", "fail", F.posexplode("sensors").alias("pos", "value")), cover, drop_empty=False)
+        want, got = _by_fold_pos(expanded), _by_fold_pos(merged)
+        assert want.keys() == got.keys() and len(want) == 4 * 3
+        for key, (n, present, f) in want.items():
+            assert got[key][:2] == (n, present)
+            if f is None:
+                assert got[key][2] is None
+            else:
+                assert math.isclose(got[key][2], f, rel_tol=1e-9)
+
+
+def test_train_segments_partition_each_fold(spark):
+    idx = _segment_case(spark)
+    folds = splits.rolling_folds(splits.unit_count(idx), k=5, rolling_frac=0.25, embargo=2)
+    segments, cover = splits.train_segments(folds)
+    tagged = splits.segment_rows(idx, segments, keep=["row_idx"])
+    assert tagged.count() == tagged.select("row_idx").distinct().count()
+    got = {(r["fold"], r["row_idx"]) for r in tagged.join(cover, "seg").select("fold", "row_idx").collect()}
+    want = {(r["fold"], r["row_idx"]) for r in splits.train_rows(idx, folds, keep=["row_idx"]).collect()}
+    assert got == want
