@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, shuffle_partitions: int = 8,
@@ -41,12 +41,14 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage that every executor can reach.  It
-    is only filled in here when the session has none (local runs and tests),
-    in which case a fresh folder under the system temporary directory is used.
+    On a cluster this setting must name storage that every executor can reach,
+    so a missing setting is an error there.  Only a ``local`` master, where
+    driver and executors are one process, gets a fresh temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="raretrace-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     sc = spark.sparkContext
@@ -63,3 +65,14 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """
     root = checkpoint_root(spark)
     return os.path.join(root, "raretrace", *parts, uuid.uuid4().hex)
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to the shared checkpoint folder and read it back.
+
+    For results that several later steps read: the work before it is done once,
+    and a lost executor only costs reading the table again.
+    """
+    path = work_path(df.sparkSession, "saved")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
