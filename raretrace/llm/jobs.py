@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raretrace.llm import decontaminate, language, mixing, sharding, simhash
+from raretrace.llm import decontaminate, language, mixing, pii, quality_rules, sharding, simhash
 from raretrace.sources.tables import read_table
 
 
@@ -62,3 +62,25 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with its similarity and place."""
     return decontaminate.benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document and whether the line-first rules keep it."""
+    judged = quality_rules.judge(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", "rules.n_words", "rules.word_chars", "rules.n_symbols", "rules.n_dup_lines",
+                         "rules.n_repeat_words", "rules.base_failed", "rules.kept")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts and digest of the fixed formats, and all spans, context's too."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(spans: Column | str, kind: str) -> Column:
+        return F.filter(spans, lambda s: s["kind"] == kind)
+
+    found = pii.find(read_table(spark, data_dir, "documents"))
+    every = F.concat(*[F.array_sort(of(F.concat("known", "found"), kind)) for kind in pii.KINDS])
+    return found.select(
+        "doc_id", *[F.size(of("known", kind)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS],
+        F.sha2(listed(F.col("known")), 256).alias("base_sha256"), listed(every).alias("spans"))
