@@ -34,8 +34,12 @@ PART_BYTES = 8 << 20  # of item text held by each task at once; a larger benchma
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
 
+def words_of_bytes(text: bytes) -> list[bytes]:
+    return text.translate(_FOLD).split()
+
+
 def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "replace").translate(_FOLD).split()
+    return words_of_bytes((text or "").encode("utf-8", "replace"))
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:

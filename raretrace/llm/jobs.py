@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raretrace.llm import decontaminate, language, mixing, pii, quality_rules, sharding, simhash
+from raretrace.llm import decontaminate, language, mixing, passages, pii, quality_model, quality_rules, repeats, sharding, simhash
 from raretrace.sources.tables import read_table
 
 
@@ -84,3 +84,24 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[F.size(of("known", kind)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS],
         F.sha2(listed(F.col("known")), 256).alias("base_sha256"), listed(every).alias("spans"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is left when all strings of 200 bytes that occur twice are removed."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probabilities that a document is good and that it is toxic, and whether to keep it.
+
+    The source of a document is its site, and the language a section of it.
+    """
+    scored = quality_model.score(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"),
+                                 {"site": F.col("source"), "section": F.col("lang")})
+    return scored.select("doc_id", "quality", "toxic", ((F.col("quality") >= 0.5) & (F.col("toxic") < 0.5)).alias("kept"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 40 words or more that a document shares with another, at least four fifths of the words equal."""
+    return passages.shared_passages(read_table(spark, data_dir, "documents"))

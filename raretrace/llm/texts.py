@@ -6,6 +6,9 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from raretrace.session import saved
 
 
 def map_batches(df: DataFrame, rows: Callable[[dict[str, list]], dict[str, object]], schema: str) -> DataFrame:
@@ -20,3 +23,23 @@ def map_batches(df: DataFrame, rows: Callable[[dict[str, list]], dict[str, objec
                 yield pa.RecordBatch.from_pydict(rows({k: batch.column(k).to_pylist() for k in batch.schema.names}))
 
     return df.mapInArrow(run, schema)
+
+
+def packed_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``_row, _id, size, packed``: a written copy of the texts as compressed UTF-8, for jobs that shuffle them.
+
+    ``_row`` numbers the rows, so that rows with the same or no id stay apart.
+    """
+    def pack(cols):
+        texts = [(t or "").encode("utf-8", "replace") for t in cols["t"]]
+        return {"_row": pa.array(cols["_row"], pa.int64()), "_id": pa.array(cols["_id"], pa.int64()),
+                "size": pa.array([len(t) for t in texts], pa.int64()),
+                "packed": pa.array([pa.compress(t, "zstd", asbytes=True) for t in texts], pa.binary())}
+
+    slim = docs.select(F.monotonically_increasing_id().alias("_row"), F.col(id_col).cast("long").alias("_id"),
+                       F.col(text_col).alias("t"))
+    return saved(map_batches(slim, pack, "_row long, _id long, size long, packed binary"))
+
+
+def unpack(packed: bytes, size: int) -> bytes:
+    return pa.decompress(packed, size, "zstd", asbytes=True) if size else b""
