@@ -6,12 +6,13 @@ of them.  Three steps find these strings exactly:
 1. Of the short grams in each window of ``length`` bytes, the one with the least
    hash is its anchor.  Equal strings have equal anchors, so an anchor seen once has
    no repeats and most text drops out.  A run of windows with one anchor is a piece.
-2. Equal pieces are counted as one.  The pieces of one anchor are small shards of
+2. Equal pieces are counted as one, and an anchor with a single piece is settled by its
+   count.  The different pieces of one anchor are small shards of
    text, each with its rotations, the bytes before them, and the step from a rotation
    to the one before it: what a Burrows-Wheeler transform holds.  The shards are merged
    by refining the interleave of their rotations: a stable sort by the preceding bytes,
    followed by the step back, turns an order by the first h bytes into one by the first
-   h + 8.  No suffixes are compared.  Rotations that never part within ``length`` bytes
+   h + 40.  No suffixes are compared.  Rotations that never part within ``length`` bytes
    have a common prefix at least that long; such an interval is a repeated string.
 3. The repeats go back to every place where their piece occurs.
 
@@ -33,9 +34,9 @@ from raretrace.session import saved
 
 LENGTH = 200
 GRAM = 24
-STEP = 8  # bytes that one refinement adds; divides LENGTH
+STEP = 40  # bytes that one refinement adds; divides LENGTH
 BLOCK = 1 << 20  # window starts that are handled at once
-MERGE_BYTES = 1 << 21  # text of the anchors that are merged together
+MERGE_BYTES = 1 << 16  # text of the anchors that are merged together; small enough for the processor's cache
 
 _TABLE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -86,25 +87,36 @@ def merge_pieces(pieces: list[bytes], weights: np.ndarray, length: int = LENGTH)
 
     ``weights`` says how often each piece occurs.
     """
-    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    begin = np.repeat(np.cumsum(sizes) - sizes, sizes)
+    sizes = np.fromiter(map(len, pieces), np.int32, len(pieces))
+    begin = np.repeat(np.cumsum(sizes, dtype=np.int32) - sizes, sizes)
     size = np.repeat(sizes, sizes)
-    data = np.frombuffer(b"".join(pieces), np.uint8)
-    row = np.arange(len(data))
-    back = begin + (row - begin - STEP) % size  # the rotation that begins STEP bytes earlier
-    symbol = np.zeros(len(data), np.uint64)  # the STEP bytes before a rotation
-    for i in range(STEP):
-        symbol = (symbol << np.uint64(8)) | data[begin + (back - begin + i) % size]
-    code = np.unique(symbol, return_inverse=True)[1].reshape(-1)
-    order, block = row, np.zeros(len(data), np.int64)
+    row = np.arange(len(size), dtype=np.int32)
+    place = row - begin
+
+    def ahead(n: int) -> np.ndarray:
+        """The rotation of the same piece that begins ``n`` bytes later."""
+        to = place + np.int32(n)
+        return begin + np.where(to < size, to, to - size)
+
+    def joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Numbers for pairs of numbers, in the same order."""
+        pairs = first.astype(np.uint64) << np.uint64(32) | second.astype(np.uint64)
+        return np.unique(pairs, return_inverse=True)[1].reshape(-1).astype(np.int32)
+
+    # numbers for the next 2, 4, 8, 16 and 32 bytes, and for the 40 that one refinement adds
+    runs = {1: np.frombuffer(b"".join(pieces), np.uint8)}
+    for n in (1, 2, 4, 8, 16):
+        runs[2 * n] = joined(runs[n], runs[n][ahead(n)])
+    back = begin + np.where(place >= STEP, place - STEP, place - STEP + size)
+    code = joined(runs[32], runs[8][ahead(32)])[back]
+    order, block = row, np.zeros(len(row), np.int32)
     for _ in range(length // STEP):
         tails = order[_order(code[order])]
         order = back[tails]
-        parted = (code[tails[1:]] != code[tails[:-1]]) | (block[tails[1:]] != block[tails[:-1]])
-        fresh = np.empty_like(block)
-        fresh[order] = np.concatenate(([0], np.cumsum(parted)))
-        block = fresh
-    whole = row - begin <= size - length  # other rotations run over the piece's end
+        now, then = code[tails], block[tails]
+        block = np.empty_like(block)
+        block[order] = np.concatenate(([0], np.cumsum((now[1:] != now[:-1]) | (then[1:] != then[:-1]))))
+    whole = place <= size - length  # other rotations run over the piece's end
     times = np.bincount(block, weights=np.where(whole, np.repeat(weights, sizes), 0))
     return whole & (times[block] > 1)
 
@@ -117,7 +129,7 @@ def _ranges(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def repeated_starts(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
     """``anchor, piece_id, low, high``: ranges of starts within each piece whose strings repeat.
 
-    ``pieces`` holds each different piece once: ``anchor, piece_id, piece, times``.
+    ``pieces`` holds the different pieces of each anchor once: ``anchor, piece_id, piece, times``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -132,21 +144,15 @@ def repeated_starts(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
             yield merged(held)
 
     def merged(rows: list[tuple]) -> pa.RecordBatch:
-        anchors = np.array([r[0] for r in rows])
-        times = np.array([r[3] for r in rows])
-        same = np.concatenate(([False], anchors[1:] == anchors[:-1], [False]))
-        alone = ~(same[1:] | same[:-1])  # nothing to merge: all of it repeats, or nothing
-        out = [(r[0], r[1], 0, len(r[2]) - length + 1) for r in (rows[i] for i in np.flatnonzero(alone & (times > 1)))]
-        several = np.flatnonzero(~alone)
-        if len(several):
-            texts = [rows[i][2] for i in several]
-            ends = np.cumsum([len(t) for t in texts])
-            low, high = _ranges(merge_pieces(texts, times[several], length))
-            owner = np.searchsorted(ends, low, side="right")  # a range ends LENGTH - 1 bytes before its piece does
-            shift = ends[owner] - np.array([len(t) for t in texts])[owner]
-            out += [(*rows[several[o]][:2], a, b) for o, a, b in zip(owner, low - shift, high - shift)]
-        return pa.RecordBatch.from_pydict({name: pa.array([int(r[i]) for r in out], pa.int64())
-                                           for i, name in enumerate(("anchor", "piece_id", "low", "high"))})
+        texts = [r[2] for r in rows]
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        ends = np.cumsum(sizes)
+        low, high = _ranges(merge_pieces(texts, np.array([r[3] for r in rows]), length))
+        owner = np.searchsorted(ends, low, side="right")  # a range ends before its piece does
+        names = np.array([r[:2] for r in rows], np.int64)[owner].reshape(-1, 2)
+        begin = (ends - sizes)[owner]
+        return pa.RecordBatch.from_pydict({
+            "anchor": names[:, 0], "piece_id": names[:, 1], "low": low - begin, "high": high - begin})
 
     dealt = pieces.select("anchor", "piece_id", "piece", "times").repartition("anchor").sortWithinPartitions("anchor")
     return dealt.mapInArrow(run, "anchor long, piece_id long, low long, high long")
@@ -159,40 +165,51 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts as they came in.  Texts shorter than ``length`` bytes, null or empty stay as they are.  Repeated rows are
     texts of their own, so all of a repeated long text goes.
     """
-    if length % STEP or length < 2 * GRAM:
-        raise ValueError(f"length must be a multiple of {STEP} and at least {2 * GRAM}")
+    if length % STEP or length < 2 * STEP:
+        raise ValueError(f"length must be a multiple of {STEP} and at least {2 * STEP}")
 
     rows = packed_rows(docs, id_col, text_col)
 
+    def digest(piece):
+        return int.from_bytes(hashlib.blake2b(piece, digest_size=8).digest(), "little", signed=True)
+
     def runs(cols):
-        found = [anchor_runs(np.frombuffer(unpack(p, n), np.uint8), length) for p, n in zip(cols["packed"], cols["size"])]
-        of = np.repeat(np.array(cols["_row"]), [len(f[0]) for f in found])
-        return {"_row": of} | {name: np.concatenate([f[i] for f in found]).astype(kind) for i, (name, kind) in enumerate(
-            (("anchor", np.int64), ("start", np.int32), ("count", np.int32)))}
+        out = []
+        for row, packed, size in zip(cols["_row"], cols["packed"], cols["size"]):
+            text = unpack(packed, size)
+            anchor, start, count = anchor_runs(np.frombuffer(text, np.uint8), length)
+            names = [digest(text[a:b]) for a, b in zip(start.tolist(), (start + count + length - 1).tolist())]
+            out.append((np.full(len(start), row), anchor, start, count, np.array(names, np.int64)))
+        return {name: np.concatenate([o[i] for o in out]).astype(kind) for i, (name, kind) in enumerate((
+            ("_row", np.int64), ("anchor", np.int64), ("start", np.int32), ("count", np.int32), ("piece_id", np.int64)))}
 
     anchors = map_batches(rows.where(F.col("size") >= length).select("_row", "size", "packed"), runs,
-                          "_row long, anchor long, start int, count int")
-    seen = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    places = anchors.join(seen, "anchor").groupBy("_row").agg(
-        F.collect_list(F.struct("anchor", "start", "count")).alias("runs"))
+                          "_row long, anchor long, start int, count int, piece_id long")
+    seen = anchors.groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("n"), (F.min("piece_id") != F.max("piece_id")).alias("differ")).where("n > 1")
+    places = saved(anchors.join(seen.select("anchor", "differ"), "anchor"))
+
+    # anchors whose pieces differ: cut each different piece once, where it occurs first
+    different = places.where("differ").groupBy("anchor", "piece_id").agg(
+        F.count(F.lit(1)).alias("times"), F.min(F.struct("_row", "start", "count")).alias("at"))
+    asked = different.groupBy("at._row").agg(F.collect_list(F.struct("anchor", "piece_id", "times", "at")).alias("runs"))
 
     def cut(cols):
         out = []
-        for row, packed, size, spots in zip(cols["_row"], cols["packed"], cols["size"], cols["runs"]):
+        for packed, size, spots in zip(cols["packed"], cols["size"], cols["runs"]):
             text = unpack(packed, size)
-            for s in spots:
-                piece = text[s["start"]:s["start"] + s["count"] + length - 1]
-                name = int.from_bytes(hashlib.blake2b(piece, digest_size=8).digest(), "little", signed=True)
-                out.append((row, s["start"], s["anchor"], name, piece))
-        kinds = {"_row": pa.int64(), "start": pa.int64(), "anchor": pa.int64(), "piece_id": pa.int64(), "piece": pa.binary()}
+            out += [(s["anchor"], s["piece_id"], text[s["at"]["start"]:s["at"]["start"] + s["at"]["count"] + length - 1],
+                     s["times"]) for s in spots]
+        kinds = {"anchor": pa.int64(), "piece_id": pa.int64(), "piece": pa.binary(), "times": pa.int64()}
         return {name: pa.array([r[i] for r in out], kind) for i, (name, kind) in enumerate(kinds.items())}
 
-    pieces = saved(map_batches(rows.select("_row", "packed", "size").join(places, "_row"), cut,
-                               "_row long, start long, anchor long, piece_id long, piece binary"))
-    different = pieces.groupBy("anchor", "piece_id", "piece").agg(F.count(F.lit(1)).alias("times"))
-    spots = pieces.select("_row", "start", "anchor", "piece_id").join(
-        repeated_starts(different, length), ["anchor", "piece_id"]).groupBy("_row").agg(F.collect_list(F.struct(
-            (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))).alias("spots"))
+    pieces = map_batches(rows.select("_row", "packed", "size").join(asked, "_row").drop("_row"), cut,
+                         "anchor long, piece_id long, piece binary, times long")
+    merged = places.where("differ").join(repeated_starts(pieces, length), ["anchor", "piece_id"]).select(
+        "_row", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))
+    equal = places.where(~F.col("differ")).select(
+        "_row", F.col("start").cast("long").alias("low"), (F.col("start") + F.col("count")).cast("long").alias("high"))
+    spots = merged.union(equal).groupBy("_row").agg(F.collect_list(F.struct("low", "high")).alias("spots"))
 
     def strip(cols):
         out = []
