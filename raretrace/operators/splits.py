@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from raretrace.functions.columns import fail_flag
+from raretrace.session import saved
 
 LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
@@ -30,11 +31,12 @@ def dense_index(df: DataFrame, order: list[Column | str], name: str = "row_idx",
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).select(
+    # written once: a second run of the range partitioning could draw other boundaries
+    tagged = saved(ranged.withColumn("_mid", F.monotonically_increasing_id()).select(
         "*",
         F.shiftright("_mid", LOCAL_BITS).alias("_part"),
         F.col("_mid").bitwiseAND(F.lit((1 << LOCAL_BITS) - 1)).alias("_local"),
-    ).drop("_mid")
+    ).drop("_mid"))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
@@ -47,8 +49,9 @@ def dense_index(df: DataFrame, order: list[Column | str], name: str = "row_idx",
 
 
 def time_index(units: DataFrame) -> DataFrame:
-    """Units with ``row_idx`` in ``(ts, unit_id)`` order."""
-    return dense_index(units, [F.col("ts"), F.col("unit_id")])
+    """Units with ``row_idx`` in ``(ts, unit_id)`` order; only these two columns are ordered."""
+    order = dense_index(units.select("ts", "unit_id"), [F.col("ts"), F.col("unit_id")])
+    return units.join(order.select("unit_id", "row_idx"), "unit_id").select(*units.columns, "row_idx")
 
 
 def unit_count(units: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from raretrace.functions.columns import sensor_name
 from raretrace.functions.quantiles import accuracy_for, approx_quantiles
 from raretrace.operators import cleaning, splits
-from raretrace.plans.common import indexed_units, units
+from raretrace.plans.common import indexed_units, materialize, units
 from raretrace.session import work_path
 
 
@@ -65,13 +65,16 @@ def missing_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leak_free_cleaner_state(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """The frozen per-fold cleaner state, persisted for reuse on later rows."""
+    """The frozen per-fold cleaner state, persisted for reuse on later rows.
+
+    The stored table also holds the finite range of every sensor, which model inputs need.
+    """
     state = fitted_state(spark, data_dir).select(
         "fold", "feature", "n_distinct", "missing_frac", "keep", "median", "gap", "indicator_rank",
         "finite_min", "finite_max")
     path = out_path or work_path(spark, "cleaner_state")
     state.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).drop("finite_min", "finite_max")
 
 
 def cleaned_matrix(idx: DataFrame, folds: DataFrame,
@@ -103,7 +106,7 @@ def cleaned_dataset_export(spark: SparkSession, data_dir: str, out_path: str | N
     column list is bounded by the sensor count, so it is read on the driver to
     name the export's columns.
     """
-    u = units(spark, data_dir).withColumn("fold", F.lit(0))
+    u = materialize(units(spark, data_dir)).withColumn("fold", F.lit(0))
     all_rows = u.select("fold", "unit_id", "fail", F.lit("train").alias("role"),
                         F.posexplode("sensors").alias("pos", "value"))
     arrays = cleaning.state_arrays(cleaning.fit_state(all_rows))

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str | None = None, shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "raretrace", driver_memory: str = "16g") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on.
 
@@ -19,12 +19,13 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8,
     skewed joins are split at run time.
     """
     builder = SparkSession.builder.appName(app_name)
+    if shuffle_partitions or (master or "").startswith("local["):  # a cluster has its own setting
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or 8))
     if master:
         builder = builder.master(master)
     spark = (
         builder
         .config("spark.driver.memory", driver_memory)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

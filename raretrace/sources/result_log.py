@@ -67,8 +67,9 @@ def parse_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     body = F.trim(F.col("line"), F.lit(" \t\r\n\f\v"))
     nonblank = log.where(body != "")
-    # bare NaN / Infinity tokens become JSON strings, converted below like any numeric text
-    quoted = F.regexp_replace(body, r'(:\s*)(-?Infinity|NaN)(\s*[,}])', '$1"$2"$3')
+    # bare NaN / Infinity tokens become JSON strings, converted below like any numeric text; strings are passed over
+    quoted = F.regexp_replace(
+        body, r'\G((?:[^"NI-]|"(?:[^"\\]|\\.)*+"|-(?!Infinity))*+)(-?Infinity|NaN)', '$1"$2"')
     parsed = nonblank.select("line_no", "line", F.from_json(quoted, TEXT_SCHEMA, JSON_OPTIONS).alias("j"),
                              body.alias("_body"))
     is_object = F.col("_body").startswith("{") & F.col("_body").endswith("}")

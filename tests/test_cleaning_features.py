@@ -177,3 +177,11 @@ def test_train_segments_partition_each_fold(spark):
     got = {(r["fold"], r["row_idx"]) for r in tagged.join(cover, "seg").select("fold", "row_idx").collect()}
     want = {(r["fold"], r["row_idx"]) for r in splits.train_rows(idx, folds, keep=["row_idx"]).collect()}
     assert got == want
+
+
+def test_constant_sensors_have_no_f_in_any_fold(spark):
+    rows = [(seg, pos, u % 2, value) for seg in range(3) for u in range(7) for pos, value in enumerate((0.1, 1e9 + 0.1, float(u)))]
+    long = spark.createDataFrame(rows, "seg int, pos int, fail int, value double")
+    cover = spark.createDataFrame([(0, 0), (0, 1), (1, 0), (1, 1), (1, 2)], "fold int, seg int")
+    got = {(r["fold"], r["pos"]): r["f_stat"] for r in features.anova_f_by_segment(long, cover).collect()}
+    assert [got[f, p] for f in (0, 1) for p in (0, 1)] == [None] * 4 and got[0, 2] is not None

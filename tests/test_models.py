@@ -62,3 +62,13 @@ def test_smote_balances_and_uses_true_nearest_neighbours(spark):
     assert len({r["sample"] for r in synth}) == 36 and all(r["unit_id"] is None for r in synth)
     again = smote.smote(train, k=5, seed=42, block_rows=4).where("synthetic").orderBy("sample").collect()
     assert [r["features"] for r in again] == [r["features"] for r in sorted(synth, key=lambda r: r["sample"])]
+
+
+def test_smote_balances_with_infinite_readings(spark):
+    rng = np.random.default_rng(3)
+    rows = [(0, i, int(i < 6), [float(x) for x in rng.normal(size=3)]) for i in range(40)]
+    rows[0][3][1] = float("inf")
+    rows[1][3][2] = float("-inf")
+    out = smote.smote(spark.createDataFrame(rows, "fold int, unit_id long, fail int, features array<double>")).collect()
+    assert sum(r["label"] for r in out) == sum(1 - r["label"] for r in out) == 34
+    assert not any(np.isnan(r["features"]).any() for r in out)

@@ -59,18 +59,18 @@ def test_deliveries_accept_and_reject_whole_batches(spark):
         (4, 1, "1 2 3"),
     ]
     labels = [
-        (1, 1, '-1 "19/07/2008 11:55:00"\r'), (1, 2, '1 "19/07/2008 12:32:00"\r'), (1, 3, "\r"),
-        (2, 1, '-1 "19/07/2008 11:55:00"'), (2, 2, '-1 "19/07/2008 11:55:00"'),
-        (3, 1, '-1 "31/02/2008 11:55:00"'), (3, 2, '1 "01/03/2008 11:55:00"'),
-        (4, 1, '0 "01/03/2008 11:55:00"'), (4, 2, '1 "01/03/2008 11:56:00"'),
+        (1, 1, '-1 "07/04/2031 08:10:05"\r'), (1, 2, '1 "07/04/2031 09:41:50"\r'), (1, 3, "\r"),
+        (2, 1, '-1 "07/04/2031 08:10:05"'), (2, 2, '-1 "07/04/2031 08:10:05"'),
+        (3, 1, '-1 "31/02/2031 10:00:01"'), (3, 2, '1 "01/05/2031 10:20:30"'),
+        (4, 1, '0 "01/05/2031 10:20:30"'), (4, 2, '1 "01/05/2031 10:21:30"'),
     ]
     s = spark.createDataFrame(sensors, deliveries.LINE_SCHEMA)
     lab = spark.createDataFrame(labels, deliveries.LINE_SCHEMA)
     rows, rejected = deliveries.ingest(s, lab, width)
     got = sorted((r["batch_id"], r["position"], r["label"], tuple(r["sensors"]), r["ts"]) for r in rows.collect())
     assert got == [
-        (1, 0, 0, (1.0, None, 2000.0), dt.datetime(2008, 7, 19, 11, 55)),
-        (1, 1, 1, (math.inf, -math.inf, 0.5), dt.datetime(2008, 7, 19, 12, 32)),
+        (1, 0, 0, (1.0, None, 2000.0), dt.datetime(2031, 4, 7, 8, 10, 5)),
+        (1, 1, 1, (math.inf, -math.inf, 0.5), dt.datetime(2031, 4, 7, 9, 41, 50)),
     ]
     reasons = {r["batch_id"]: r["reason"] for r in rejected.collect()}
     assert set(reasons) == {2, 3, 4}
@@ -104,3 +104,13 @@ def test_merge_latest_is_order_free_and_idempotent(spark):
     assert a == sorted(map(tuple, twice.collect()))
     assert [r[4] for r in a] == [1, None]
     assert once.where(F.col("unit_id") == 1).first()["sensors"] == [2.0, 3.0]
+
+
+def test_log_names_may_look_like_bare_tokens(spark):
+    # invented log lines
+    lines = [(1, r'{"name": "a: NaN, \"b\": Infinity}", "pooled_pr_auc": NaN, "threshold": -Infinity}'),
+             (2, '{"name": "Nina -1", "pooled_pr_auc": -0.5, "threshold": Infinity}')]
+    good, bad = result_log.parse_log(spark.createDataFrame(lines, "line_no long, line string"))
+    got = {r["seq"]: (r["name"], str(r["pooled_pr_auc"]), r["threshold"]) for r in good.collect()}
+    assert bad.count() == 0
+    assert got == {1: ('a: NaN, "b": Infinity}', "nan", -math.inf), 2: ("Nina -1", "-0.5", math.inf)}

@@ -85,3 +85,14 @@ def test_stratified_folds_are_balanced_per_class(spark):
         assert len(c) == 5 and max(c) - min(c) <= 1
     again = splits.stratified_folds(df.repartition(3), k=5, seed=42)
     assert sorted(map(tuple, a.select("unit_id", "fold").collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_index_is_right_when_columns_are_carried_and_pruned(spark):
+    n = 200_000
+    t = F.timestamp_seconds(F.pmod(F.xxhash64("id"), F.lit(n // 3))).cast("timestamp_ntz")
+    units = spark.range(n).select(F.col("id").alias("unit_id"), t.alias("ts"), F.sha2(F.col("id").cast("string"), 256).alias("extra"))
+    got = splits.time_index(units)
+    plain = units.selectExpr("unit_id", "row_number() over (order by ts, unit_id) - 1 as want")
+    assert got.join(plain, "unit_id").where("row_idx != want").count() == 0
+    by_third = got.groupBy(F.floor(F.col("row_idx") * 3 / n)).count().collect()
+    assert sorted(r["count"] for r in by_third) == [66666, 66667, 66667]
