@@ -17,7 +17,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from raretrace.llm.decontaminate import Benchmark, shingle_keys, words_of_bytes
@@ -179,15 +179,11 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     passages = map_batches(
         found.join(a, ["row", "alow", "ahigh"]).join(b, ["other", "blow", "bhigh"]), bounds,
         "row long, other long, first_word long, end_word long, other_first long, other_end long, similarity double")
-    # seeds at the edges of a passage can lead to another row than the rest: keep the passage that has it all
-    listed = passages.groupBy("row").agg(F.collect_list(F.struct(*passages.columns[1:])).alias("all"))
-
-    def inside(p, q):
-        longer = (q["end_word"] - q["first_word"]) > (p["end_word"] - p["first_word"])
-        return longer & (q["first_word"] <= p["first_word"]) & (q["end_word"] >= p["end_word"])
-
-    passages = listed.select("row", F.explode(F.filter("all", lambda p: ~F.exists("all", lambda q: inside(p, q)))).alias(
-        "p")).select("row", "p.*")
+    # seeds at the edges of a passage can lead to another row than the rest: drop what lies within a passage before it
+    before = Window.partitionBy("row").orderBy("first_word", F.desc("end_word"), "other", "other_first").rowsBetween(
+        Window.unboundedPreceding, -1)
+    passages = passages.withColumn("reach", F.coalesce(F.max("end_word").over(before), F.lit(0))).where(
+        "end_word > reach").drop("reach")
     ids = rows.select(F.col("_row").alias("row"), F.col("_id").alias(id_col))
     return passages.join(ids, "row").join(ids.toDF("other", "other_id"), "other").select(
         id_col, "first_word", "end_word", "other_id", "other_first", "other_end", "similarity")
