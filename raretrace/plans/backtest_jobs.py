@@ -1,21 +1,26 @@
 """Detector backtests and the paired comparisons built on them.
 
 Every job cleans each fold on its own training rows, fits a detector per fold
-(``operators.detectors``), scores the fold's test rows, and reports either
-one scorecard row per fold or one summary row per variant.  Comparison jobs
-append one line per variant to the result log.
+(``operators.detectors``, ``operators.boosting``), scores the fold's test rows,
+and reports either one scorecard row per fold or one summary row per variant.
+Comparison jobs append one line per variant to the result log, in the order in
+which the job lists its variants.  Variants that differ only in their columns
+share one cleaning pass, and all boosted models of a job are fitted together.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raretrace.functions.columns import cycle_features, sensor_columns
 from raretrace.functions.quantiles import exact_quantiles
-from raretrace.operators import cleaning, correlation, detectors, iforest, metrics, smote, splits, treeshap
+from raretrace.operators import boosting, cleaning, correlation, detectors, iforest, metrics, smote, splits, treeshap
 from raretrace.operators.cleaning import CleanerParams
 from raretrace.plans.common import indexed_units, materialize
 from raretrace.plans.feature_jobs import screened_clusters
@@ -84,7 +89,8 @@ def random_forest_backtest(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def boosted_tree_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Walk-forward backtest of the class-balanced boosted trees: one scorecard row per fold."""
-    return single_backtest(spark, data_dir, detectors.GBT, "gbt", out_dir)
+    cleaned = materialize(clean_members(walk_forward_members(indexed_units(spark, data_dir))))
+    return fold_cards(write_oof(boosting.backtest(variant(cleaned, "gbt")), spark, "gbt", out_dir), "gbt")
 
 
 def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,16 +118,43 @@ def importance_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return test.join(F.broadcast(table), "fold").select("fold", "unit_id", "feature", "phi")
 
 
-def summarise(spark: SparkSession, scored: DataFrame, study: str, log_path: str | None) -> DataFrame:
-    """Variant summary rows; each is appended to the result log as one JSON line."""
+def summarise(spark: SparkSession, scored: DataFrame, study: str, log_path: str | None, listed: list[str],
+              notes: DataFrame | None = None) -> DataFrame:
+    """Variant summary rows; each is appended to the result log as one JSON line.
+
+    ``listed`` is the order of the lines.  The line of the variant with the
+    highest pooled PR-AUC, the first listed of equals, also holds ``"best":
+    true``.  ``notes`` (``variant`` and further columns) adds fields to lines.
+    """
     summary = metrics.variant_summary(scored).checkpoint()
+    place = F.array_position(F.array(*map(F.lit, listed)), F.col("variant"))
+    # one row per variant
+    best = summary.agg(F.max_by("variant", F.struct(F.coalesce("pooled_pr_auc", F.lit(-1.0)), -place)).alias("v"))
     lines = summary.select(
-        F.lit(study).alias("hypothesis"), F.col("variant").alias("name"), "pooled_pr_auc", "pooled_roc_auc",
-        "mean_recall_at_target", "n_folds")
-    result_log.append(spark, log_path or work_path(spark, "result_log"), lines)
+        F.lit(study).alias("hypothesis"), "variant", F.col("variant").alias("name"), "pooled_pr_auc",
+        "pooled_roc_auc", "mean_recall_at_target", "n_folds", place.alias("_place"),
+        F.when(F.col("variant") == best.scalar(), F.lit(True)).alias("best"))
+    if notes is not None:
+        lines = lines.join(F.broadcast(notes), "variant", "left")
+    result_log.append(spark, log_path or work_path(spark, "result_log"), lines.drop("variant"), order="_place")
     return summary
 
 
+def variant(cleaned: DataFrame, name: str, keep: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Cleaned rows as input of one variant's detector, with only the columns whose name ``keep`` accepts."""
+    features = F.col("features")
+    if keep is not None:
+        pairs = F.filter(F.arrays_zip("columns", "features"), lambda c: keep(c["columns"]))
+        features = F.transform(pairs, lambda c: c["features"])
+    return cleaned.select(F.lit(name).alias("variant"), F.col("fold").cast("int").alias("fold"), "unit_id", "role",
+                          F.col("fail").cast("int").alias("fail"), features.alias("features"))
+
+
+def sensor_position(column: Column) -> Column:
+    """Position of the sensor that a cleaned column or indicator comes from."""
+    return F.regexp_extract(column, r"^f(\d+)", 1).cast("int")
+
+
 def tag(oof: DataFrame, variant: str) -> DataFrame:
     return oof.select(F.lit(variant).alias("variant"), "fold", "unit_id", "label", "score")
 
@@ -134,16 +167,15 @@ def validation_optimism_gap(spark: SparkSession, data_dir: str, log_path: str |
     rnd_members = splits.stratified_membership(idx.select("unit_id", "fail", "sensors"), assignment, 5)
     rnd = oof_scores(rnd_members, detectors.LOGREG)
     return summarise(spark, tag(wf, "walk_forward").unionByName(tag(rnd, "random_kfold")),
-                     "validation_optimism_gap", log_path)
+                     "validation_optimism_gap", log_path, ["walk_forward", "random_kfold"])
 
 
 def missing_indicator_ablation(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Boosted detector without and with missing-value indicator columns."""
-    members = walk_forward_members(indexed_units(spark, data_dir))
-    off = oof_scores(members, detectors.GBT, cleaning.NO_INDICATORS)
-    on = oof_scores(members, detectors.GBT, CleanerParams())
-    return summarise(spark, tag(off, "indicators_off").unionByName(tag(on, "indicators_on")),
-                     "missing_indicator_ablation", log_path)
+    cleaned = materialize(clean_members(walk_forward_members(indexed_units(spark, data_dir))))
+    off = variant(cleaned, "indicators_off", lambda c: ~c.endswith("__isna"))
+    scored = boosting.backtest(off.unionByName(variant(cleaned, "indicators_on")))
+    return summarise(spark, scored, "missing_indicator_ablation", log_path, ["indicators_off", "indicators_on"])
 
 
 def _pad(features: Column, width: int) -> Column:
@@ -182,29 +214,33 @@ def cluster_reduce_per_fold(cleaned: DataFrame, threshold: float = 0.95) -> Data
 
 def cluster_reduction_ablation(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Boosted detector on all cleaned sensors against the same data reduced to cluster means."""
-    members = walk_forward_members(indexed_units(spark, data_dir))
-    cleaned = materialize(clean_members(members))
-    all_oof, _ = detectors.backtest(cleaned, detectors.GBT)
-    reduced = materialize(cluster_reduce_per_fold(cleaned))
-    red_oof, _ = detectors.backtest(reduced, detectors.GBT)
-    return summarise(spark, tag(all_oof, "all_features").unionByName(tag(red_oof, "clustered")),
-                     "cluster_reduction_ablation", log_path)
+    cleaned = materialize(clean_members(walk_forward_members(indexed_units(spark, data_dir))))
+    reduced = materialize(variant(cluster_reduce_per_fold(cleaned), "clustered"))
+    scored = boosting.backtest(variant(cleaned, "all_features").unionByName(reduced))
+    return summarise(spark, scored, "cluster_reduction_ablation", log_path, ["all_features", "clustered"])
 
 
 def imbalance_strategy_comparison(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
-    """Class-weighted boosting against unweighted boosting on SMOTE-augmented train rows."""
-    members = walk_forward_members(indexed_units(spark, data_dir))
-    cleaned = materialize(clean_members(members))
-    weighted, _ = detectors.backtest(cleaned, detectors.GBT)
+    """Class-weighted boosting against boosting on SMOTE-augmented train rows.
+
+    Augmented folds have equal classes, so their rows all weigh the same.  A
+    fold with too few failures to oversample is trained with class weights;
+    ``method`` in the result log names what was used.
+    """
+    cleaned = materialize(clean_members(walk_forward_members(indexed_units(spark, data_dir))))
     train = cleaned.where(F.col("role") == "train").select("fold", "unit_id", "fail", "features")
-    augmented = smote.smote(train).select(
+    augmented = materialize(smote.smote(train))
+    smoted = augmented.select(
         "fold", F.coalesce("unit_id", -F.col("sample").cast("long") - 1).alias("unit_id"),
         F.lit("train").alias("role"), F.col("label").alias("fail"), "features")
-    test = cleaned.where(F.col("role") == "test").select("fold", "unit_id", "role", "fail", "features")
-    sm = materialize(augmented.unionByName(test))
-    smoted, _ = detectors.backtest(sm, detectors.DetectorSpec("gbt", weighted=False))
-    return summarise(spark, tag(weighted, "class_weight").unionByName(tag(smoted, "smote")),
-                     "imbalance_strategy_comparison", log_path)
+    test = cleaned.where(F.col("role") == "test").select(smoted.columns)
+    scored = boosting.backtest(variant(cleaned, "class_weight").unionByName(
+        variant(smoted.unionByName(test), "smote")))
+    used = augmented.groupBy("fold").agg(F.bool_or("synthetic").alias("_s")).agg(F.array_join(F.array_sort(
+        F.collect_set(F.when(F.col("_s"), "smote").otherwise("class_weight"))), "+").alias("method"))
+    notes = used.select(F.lit("smote").alias("variant"), "method").unionByName(
+        spark.range(1).select(F.lit("class_weight").alias("variant"), F.lit("class_weight").alias("method")))
+    return summarise(spark, scored, "imbalance_strategy_comparison", log_path, ["class_weight", "smote"], notes)
 
 
 def screened_features(idx: DataFrame, folds: DataFrame, width: int) -> DataFrame:
@@ -244,42 +280,38 @@ def screened_features(idx: DataFrame, folds: DataFrame, width: int) -> DataFrame
 
 
 def detector_family_selection(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
-    """Logistic, forest, boosted and screened-boosted detectors; the best is reported by pooled PR-AUC."""
+    """Logistic, forest, boosted and screened-boosted detectors; the log names the best by pooled PR-AUC."""
     idx = indexed_units(spark, data_dir)
     folds = splits.walk_forward_folds(splits.unit_count(idx))
     cleaned = materialize(clean_members(walk_forward_members(idx, folds)))
-    parts = []
-    for variant, spec in [("logreg_all", detectors.LOGREG), ("forest_all", detectors.FOREST),
-                          ("gbt_all", detectors.GBT)]:
-        oof, _ = detectors.backtest(cleaned, spec)
-        parts.append(tag(oof, variant))
     screened = materialize(screened_features(idx, folds, _width(spark, data_dir)))
-    oof, _ = detectors.backtest(screened, detectors.GBT)
-    parts.append(tag(oof, "gbt_screened"))
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    return summarise(spark, scored, "detector_family_selection", log_path)
+    scored = boosting.backtest(variant(cleaned, "gbt_all").unionByName(variant(screened, "gbt_screened")))
+    for name, spec in [("logreg_all", detectors.LOGREG), ("forest_all", detectors.FOREST)]:
+        oof, _ = detectors.backtest(cleaned, spec)
+        scored = scored.unionByName(tag(oof, name))
+    return summarise(spark, scored, "detector_family_selection", log_path,
+                     ["logreg_all", "forest_all", "gbt_all", "gbt_screened"])
 
 
 def retraining_policy_comparison(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Boosted detector retrained on an expanding window against a rolling 30% window."""
     idx = indexed_units(spark, data_dir)
     n = splits.unit_count(idx)
-    expanding = oof_scores(walk_forward_members(idx, splits.walk_forward_folds(n)), detectors.GBT)
-    rolling = oof_scores(walk_forward_members(idx, splits.rolling_folds(n)), detectors.GBT)
-    return summarise(spark, tag(expanding, "expanding").unionByName(tag(rolling, "rolling30")),
-                     "retraining_policy_comparison", log_path)
+    expanding, rolling = (materialize(clean_members(walk_forward_members(idx, folds)))
+                          for folds in (splits.walk_forward_folds(n), splits.rolling_folds(n)))
+    scored = boosting.backtest(variant(expanding, "expanding").unionByName(variant(rolling, "rolling30")))
+    return summarise(spark, scored, "retraining_policy_comparison", log_path, ["expanding", "rolling30"])
 
 
 def time_feature_ablation(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Boosted detector without and with the six cyclic time features added before cleaning."""
+    width = _width(spark, data_dir)
     idx = indexed_units(spark, data_dir)
-    plain = oof_scores(walk_forward_members(idx), detectors.GBT)
-    timed_idx = idx.withColumn("sensors", F.concat("sensors", F.array(*cycle_features(F.col("ts")))))
-    timed = oof_scores(walk_forward_members(timed_idx), detectors.GBT)
-    return summarise(spark, tag(plain, "without_time").unionByName(tag(timed, "with_time")),
-                     "time_feature_ablation", log_path)
+    timed = idx.withColumn("sensors", F.concat("sensors", F.array(*cycle_features(F.col("ts")))))
+    cleaned = materialize(clean_members(walk_forward_members(timed)))
+    without = variant(cleaned, "without_time", lambda c: sensor_position(c) < width)
+    scored = boosting.backtest(without.unionByName(variant(cleaned, "with_time")))
+    return summarise(spark, scored, "time_feature_ablation", log_path, ["without_time", "with_time"])
 
 
 def blend_comparison(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
@@ -287,51 +319,39 @@ def blend_comparison(spark: SparkSession, data_dir: str, log_path: str | None =
     members = walk_forward_members(indexed_units(spark, data_dir))
     cleaned = materialize(clean_members(members, cleaning.NO_INDICATORS))
     lr, _ = detectors.backtest(cleaned, detectors.LOGREG, seeds=(0,))
-    gb, _ = detectors.backtest(cleaned, detectors.GBT, seeds=(0,))
+    gb = boosting.backtest(variant(cleaned, "gbt"), boosting.Boosting(seed=0))
     blend = lr.alias("a").join(gb.alias("b"), ["fold", "unit_id", "label"]).select(
         "fold", "unit_id", "label", ((F.col("a.score") + F.col("b.score")) / 2.0).alias("score"))
-    scored = tag(lr, "logreg").unionByName(tag(gb, "gbt")).unionByName(tag(blend, "blend"))
-    return summarise(spark, scored, "blend_comparison", log_path)
+    scored = tag(lr, "logreg").unionByName(gb).unionByName(tag(blend, "blend"))
+    return summarise(spark, scored, "blend_comparison", log_path, ["logreg", "gbt", "blend"])
 
 
 def cumulative_stage_backtest(spark: SparkSession, data_dir: str, log_path: str | None = None,
                               out_dir: str | None = None) -> DataFrame:
     """Per stage, a boosted detector on the sensors of that stage and all earlier ones, pooled.
 
-    Sensors outside the allowed stages are blanked before cleaning, so the
-    cleaner drops them; indicator columns belong to no stage and are off.
+    The folds are cleaned once; each stage then takes its columns.  Indicator
+    columns belong to no stage and are off.  A stage without sensors is left out.
     """
-    idx = indexed_units(spark, data_dir)
-    width = _width(spark, data_dir)
     # the caller's stage table: a handful of rows
-    stages = sorted(tables.process_stages(spark, data_dir).collect(), key=lambda r: r["stage_order"])
-    members = walk_forward_members(idx)
-    parts = []
-    for s in stages:
-        allowed = [i for i in range(width)
-                   if any(r["first_sensor"] <= i <= r["last_sensor"] for r in stages if r["stage_order"] <= s["stage_order"])]
-        if not allowed:
-            continue
-        mask = F.array(*[F.lit(i in set(allowed)) for i in range(width)])
-        masked = members.withColumn("sensors", F.zip_with("sensors", mask, lambda v, keep: F.when(keep, v)))
-        cleaned = materialize(clean_members(masked, cleaning.NO_INDICATORS))
-        if cleaned.where(F.size("features") > 0).isEmpty():
-            continue
-        oof, _ = detectors.backtest(cleaned, detectors.GBT)
-        parts.append(oof.select(F.lit(s["stage"]).alias("stage"), F.lit(s["stage_order"]).alias("stage_order"),
-                                "fold", "unit_id", "label", "score"))
-    if not parts:
-        return spark.createDataFrame([], "stage string, stage_order int, n_test long, n_fail_test long, "
-                                         "pooled_roc_auc double, pooled_pr_auc double, pooled_recall_at_target double")
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
+    stages = tables.process_stages(spark, data_dir).orderBy("stage_order").collect()
+    members = walk_forward_members(indexed_units(spark, data_dir))
+    cleaned = materialize(clean_members(members, cleaning.NO_INDICATORS))
+
+    def up_to(order: int) -> Callable[[Column], Column]:
+        ranges = [(s["first_sensor"], s["last_sensor"]) for s in stages if s["stage_order"] <= order]
+        return lambda c: reduce(or_, (sensor_position(c).between(*r) for r in ranges))
+
+    rows = reduce(DataFrame.unionByName, (variant(cleaned, s["stage"], up_to(s["stage_order"])) for s in stages))
+    order = F.broadcast(tables.process_stages(spark, data_dir).select(F.col("stage").alias("variant"), "stage_order"))
+    scored = boosting.backtest(rows.where(F.size("features") > 0)).join(order, "variant").withColumnRenamed(
+        "variant", "stage")
     path = os.path.join(out_dir or work_path(spark, "stage_scores"), "stage_scores")
     scored.select("stage", "fold", "unit_id", "score").write.mode("overwrite").parquet(path)
     pooled = metrics.pooled_metrics(scored, ["stage", "stage_order"]).checkpoint()
     result_log.append(spark, log_path or work_path(spark, "result_log"), pooled.select(
         F.lit("cumulative_stage_backtest").alias("hypothesis"), F.col("stage").alias("name"), "pooled_pr_auc",
-        "pooled_roc_auc"))
+        "pooled_roc_auc", "stage_order"), order="stage_order")
     return pooled.select("stage", F.col("stage_order").cast("int").alias("stage_order"), "n_test", "n_fail_test",
                          "pooled_roc_auc", "pooled_pr_auc", "pooled_recall_at_target")
 

@@ -14,6 +14,8 @@ object are set aside with their line number and a reason.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,16 +85,16 @@ def parse_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return results, rejects
 
 
-def summary_lines(rows: DataFrame) -> DataFrame:
-    """One JSON text per row, keys sorted, NULL fields left out."""
-    cols = sorted(rows.columns)
-    return rows.select(F.to_json(F.struct(*[F.col(c) for c in cols])).alias("line"))
+def json_line(columns: Iterable[str]) -> Column:
+    """The given columns as JSON text, keys sorted, NULL fields left out."""
+    return F.to_json(F.struct(*sorted(columns))).alias("line")
 
 
-def append(spark: SparkSession, log_path: str, rows: DataFrame) -> DataFrame:
+def append(spark: SparkSession, log_path: str, rows: DataFrame, order: str | None = None) -> DataFrame:
     """Append one JSON line per row to the log at ``log_path`` and return the new log rows.
 
-    New lines are numbered after the current last line.  The log has a single
+    New lines are numbered after the current last line, by the column ``order``
+    (which the lines leave out) or else by their text.  The log has a single
     writer; existing files are never rewritten.
     """
     try:
@@ -102,9 +104,11 @@ def append(spark: SparkSession, log_path: str, rows: DataFrame) -> DataFrame:
             raise
         last = None
     start = (last or 0) + 1
-    lines = summary_lines(rows).withColumn("_k", F.monotonically_increasing_id())
+    first = F.col(order) if order else F.lit(0)
+    lines = rows.select(json_line(c for c in rows.columns if c != order), first.alias("_o"),
+                        F.monotonically_increasing_id().alias("_k"))
     # range-partitioned numbering: no task has to see every new line
-    numbered = dense_index(lines, [F.col("line"), F.col("_k")], "_i")
+    numbered = dense_index(lines, [F.col("_o"), F.col("line"), F.col("_k")], "_i")
     ordered = numbered.select((F.lit(start) + F.col("_i")).cast("long").alias("line_no"), "line")
     ordered.write.mode("append").parquet(log_path)
     return spark.read.schema(LOG_SCHEMA).parquet(log_path).where(F.col("line_no") >= start)
