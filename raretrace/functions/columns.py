@@ -36,11 +36,6 @@ def is_missing(c: Column) -> Column:
     return c.isNull() | F.isnan(c)
 
 
-def is_finite(c: Column) -> Column:
-    """True for a value that is neither missing nor infinite."""
-    return ~is_missing(c) & (F.abs(c) != F.lit(math.inf))
-
-
 def fail_flag(label: Column) -> Column:
     """1 when the raw label is 1, else 0 (NULL counts as pass)."""
     return F.when(label == 1, F.lit(1)).otherwise(F.lit(0)).cast("int")

@@ -36,17 +36,6 @@ NODE_SCHEMA = T.StructType([
 ])
 
 
-def average_path(n: np.ndarray | float) -> np.ndarray:
-    """c(n): average path length of an unsuccessful search in a binary search tree of n points."""
-    n = np.asarray(n, dtype=np.float64)
-    out = np.zeros_like(n)
-    two = n == 2
-    big = n > 2
-    out[two] = 1.0
-    out[big] = 2.0 * (np.log(n[big] - 1.0) + EULER) - 2.0 * (n[big] - 1.0) / n[big]
-    return out
-
-
 def sample_rows(train: DataFrame, n_trees: int, psi_max: int, seed: int) -> DataFrame:
     """``fold, tree, unit_id`` of each tree's sample (``min(psi_max, n)`` rows per fold and tree)."""
     sizes = train.groupBy("fold").agg(F.count(F.lit(1)).alias("_n"))

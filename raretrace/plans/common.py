@@ -52,7 +52,3 @@ def materialize(df: DataFrame) -> DataFrame:
 def indexed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current unit labels with ``row_idx``, without scanning sensors."""
     return splits.time_index(labels(spark, data_dir))
-
-
-def default_folds(units_df: DataFrame, k: int = 5, frac: float = 0.4, embargo: int = 0) -> DataFrame:
-    return splits.walk_forward_folds(splits.unit_count(units_df), k=k, frac=frac, embargo=embargo)

@@ -73,7 +73,3 @@ def long_readings(units: DataFrame, keep: list[str] | None = None) -> DataFrame:
     keep = keep if keep is not None else ["unit_id"]
     return units.select(*keep, F.posexplode("sensors").alias("pos", "value")).withColumn(
         "feature", F.concat(F.lit("f"), F.col("pos").cast("string")))
-
-
-def sensor_count(units: DataFrame) -> F.Column:
-    return F.size("sensors")
