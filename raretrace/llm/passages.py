@@ -122,8 +122,9 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 "at": np.concatenate([at for _, at in found]).astype(np.int32)}
 
     picked = saved(map_batches(rows.select("_row", "size", "packed"), pick, "row long, key long, at int"))
-    first = picked.groupBy("key").agg(F.min(F.struct("row", "at")).alias("f"), F.max("row").alias("last")).where(
-        "f.row < last").select("key", F.col("f.row").alias("other"), F.col("f.at").alias("other_at"))
+    # written, so that the join shuffles both sides and Spark can split a seed that very many documents have
+    first = saved(picked.groupBy("key").agg(F.min(F.struct("row", "at")).alias("f"), F.max("row").alias("last")).where(
+        "f.row < last").select("key", F.col("f.row").alias("other"), F.col("f.at").alias("other_at")))
     links = picked.join(first, "key").where("row != other").select("row", "other", "at", "other_at")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
