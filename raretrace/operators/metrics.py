@@ -168,8 +168,8 @@ def cross_fold_summary(cards: DataFrame, group_cols: list[str]) -> DataFrame:
     )
 
 
-def fixed_cutoff(scores: DataFrame, group_cols: list[str], cutoff: float = 0.5) -> DataFrame:
-    """Precision and recall when predicting failure at ``score >= cutoff``."""
+def fixed_cutoff(scores: DataFrame, group_cols: list[str], cutoff: float | F.Column = 0.5) -> DataFrame:
+    """Precision and recall when predicting failure at ``score >= cutoff``, a number or a column."""
     hit = F.col("score") >= F.lit(cutoff)
     fail = F.col("label") == 1
     out = scores.where(F.col("score").isNotNull()).groupBy(*group_cols).agg(

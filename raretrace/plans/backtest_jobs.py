@@ -11,6 +11,7 @@ share one cleaning pass, and all boosted models of a job are fitted together.
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Callable
 from functools import reduce
 from operator import or_
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from raretrace.functions.columns import cycle_features, sensor_columns
 from raretrace.functions.quantiles import exact_quantiles
-from raretrace.operators import boosting, cleaning, correlation, detectors, iforest, metrics, smote, splits, treeshap
+from raretrace.operators import boosting, cleaning, correlation, detectors, iforest, metrics, rca, smote, splits, treeshap
 from raretrace.operators.cleaning import CleanerParams
 from raretrace.plans.common import indexed_units, materialize
 from raretrace.plans.feature_jobs import screened_clusters
@@ -101,23 +102,30 @@ def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def importance_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fold's absolute boosted-tree feature importances, repeated for every test unit."""
-    members = walk_forward_members(indexed_units(spark, data_dir))
-    cleaned = materialize(clean_members(members))
-    _, models = detectors.backtest(cleaned, detectors.GBT)
-    columns = {r["fold"]: r["columns"] for r in cleaned.select("fold", "columns").dropDuplicates(["fold"]).collect()}
+    """How often each fold's boosted detector splits on each input column, repeated for every test unit."""
+    cleaned, models = boosted_detectors(spark, data_dir)
+    columns = fold_columns(cleaned)
     rows = []
-    for (fold, _seed), model in models.items():
-        names = columns[fold]
-        imp = model.featureImportances.toArray().tolist()
-        phis = [abs(v) for v in imp] if len(imp) == len(names) else [1.0] * len(names)
-        rows.extend((int(fold), name, float(phi)) for name, phi in zip(names, phis))
+    for fold, (_, trees) in models.items():
+        splits_on = Counter(int(c) for tree in trees for c in tree.column if c >= 0)
+        rows += [(fold, name, float(splits_on[i]) if trees else 1.0) for i, name in enumerate(columns[fold])]
     # one row per fold and model input column: bounded by the model, not the data
     table = spark.createDataFrame(rows, "fold int, feature string, phi double")
     test = cleaned.where(F.col("role") == "test").select("fold", "unit_id")
     return test.join(F.broadcast(table), "fold").select("fold", "unit_id", "feature", "phi")
 
 
+def boosted_detectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[int, tuple[float, list[boosting.Tree]]]]:
+    """The cleaned walk-forward rows and each fold's boosted detector, as ``boosted_tree_backtest`` fits it."""
+    cleaned = materialize(clean_members(walk_forward_members(indexed_units(spark, data_dir))))
+    return cleaned, {fold: model for (_, fold), model in boosting.fit_models(variant(cleaned, "gbt")).items()}
+
+
+def fold_columns(cleaned: DataFrame) -> dict[int, list[str]]:
+    """Names of each fold's input columns: one short list per fold."""
+    return {r["fold"]: list(r["columns"]) for r in cleaned.groupBy("fold").agg(F.first("columns").alias("columns")).collect()}
+
+
 def summarise(spark: SparkSession, scored: DataFrame, study: str, log_path: str | None, listed: list[str],
               notes: DataFrame | None = None) -> DataFrame:
     """Variant summary rows; each is appended to the result log as one JSON line.
@@ -369,19 +377,47 @@ def smote_oversampling(spark: SparkSession, data_dir: str) -> DataFrame:
         "fold", "unit_id", "sample", "synthetic", "label", "c.column", "c.value")
 
 
+def explained_units(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Exact attributions of each fold's boosted detector for its test units, written under ``out_dir``.
+
+    ``attributions``: ``fold, unit_id, feature, phi``, one row per input column.  ``base_values``: ``fold,
+    base_value``.  ``log_odds``: ``fold, unit_id, log_odds``.  For every unit the fold's base value and the
+    unit's attributions add up to its log-odds of failure.
+    """
+    cleaned, models = boosted_detectors(spark, data_dir)
+    explained = materialize(treeshap.attribute(cleaned.where(F.col("role") == "test"), models))
+    # one row per fold
+    names = spark.createDataFrame([(fold, columns) for fold, columns in fold_columns(cleaned).items()],
+                                  "fold int, columns array<string>")
+    pairs = explained.join(F.broadcast(names), "fold").select(
+        "fold", "unit_id", F.inline(F.arrays_zip(F.col("columns").alias("feature"), F.col("phi").alias("phi"))))
+    base = spark.createDataFrame([(fold, treeshap.base_value(model)) for fold, model in models.items()],
+                                 "fold int, base_value double")
+    written = []
+    for name, table in (("attributions", pairs.toDF("fold", "unit_id", "feature", "phi")), ("base_values", base),
+                        ("log_odds", explained.select("fold", "unit_id", "log_odds"))):
+        path = os.path.join(out_dir, name)
+        table.write.parquet(path)
+        written.append(spark.read.parquet(path))
+    return written[0], written[1], written[2]
+
+
 def tree_attributions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per test unit, exact TreeSHAP attributions of each fold's boosted detector to every input column.
+    """Per test unit, exact TreeSHAP attributions of its fold's boosted detector to every input column."""
+    return explained_units(spark, data_dir, out_dir or work_path(spark, "explained"))[0]
 
-    For a unit, the attributions plus the fold model's expected value add up
-    to the model's fail-class log-odds.
+
+def tree_attribution_mass(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per fold, how much each process tool's columns move the freshly fitted boosted detector's scores.
+
+    ``mass`` adds up the absolute attributions of the tool's input columns over the fold's test units and
+    ``confidence`` is its share of the fold.  The attributions are written as ``explained_units`` says.
     """
-    members = walk_forward_members(indexed_units(spark, data_dir))
-    cleaned = materialize(clean_members(members))
-    _, models = detectors.backtest(cleaned, detectors.GBT)
-    base = out_dir or work_path(spark, "models")
-    forests = {int(fold): treeshap.read_trees(spark, model, os.path.join(base, f"fold={fold}"))
-               for (fold, _seed), model in models.items()}
-    columns = {r["fold"]: list(r["columns"])
-               for r in cleaned.select("fold", "columns").dropDuplicates(["fold"]).collect()}
-    test = cleaned.where(F.col("role") == "test")
-    return treeshap.attribute(test, forests, columns)
+    attributions, _, log_odds = explained_units(spark, data_dir, out_dir or work_path(spark, "explained"))
+    mass = materialize(rca.feature_mass(attributions, ["fold"]))
+    stages = tables.process_stages(spark, data_dir)
+    columns = rca.tool_of(mass.select("fold", "feature"), stages).groupBy("fold", "tool").agg(
+        F.count(F.lit(1)).cast("int").alias("n_features"))
+    units = log_odds.groupBy("fold").agg(F.count(F.lit(1)).alias("n_units"))
+    return rca.tool_masses(mass, stages, ["fold"]).join(columns, ["fold", "tool"], "left").join(units, "fold").select(
+        "fold", "tool", "n_units", F.coalesce("n_features", F.lit(0)).alias("n_features"), "mass", "confidence", "rank")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raretrace.operators import metrics
-from raretrace.plans.common import labels
+from raretrace.plans.common import labels, materialize
 from raretrace.sources import tables
 
 
@@ -25,7 +25,8 @@ def average_seeds(raw_scores: DataFrame, unit_labels: DataFrame) -> DataFrame:
     averaged = per_unit.select(
         "run_id", "fold", "unit_id", "stage",
         F.size("_s").cast("int").alias("n_seeds"),
-        (F.aggregate("_s", F.lit(0.0), lambda acc, x: acc + x["score"]) / F.size("_s")).alias("score"),
+        # sorted, so that equal sets of scores have equal sums
+        (F.aggregate(F.array_sort("_s"), F.lit(0.0), lambda acc, x: acc + x["score"]) / F.size("_s")).alias("score"),
     )
     return averaged.join(unit_labels.select("unit_id", F.col("fail").alias("label")), "unit_id").select(
         "run_id", "fold", "unit_id", "stage", "n_seeds", "label", "score")
@@ -122,6 +123,35 @@ def threshold_tuning_comparison(spark: SparkSession, data_dir: str, run: str = "
     return fixed.unionByName(tuned)
 
 
+def held_out_thresholds(scored: DataFrame, cutoff: float = 0.5, target: float = 0.25) -> DataFrame:
+    """What an alert threshold tuned on a run's earlier folds delivers on the next one.
+
+    ``scored``: ``run_id, fold, label, score``.  Every fold but a run's first has a row; its own scores and those of
+    later folds have no part in its ``threshold``.  A ratio without a denominator is 0.
+    """
+    keys = ["run_id", "fold"]
+    # one short list of folds per run
+    folds = scored.groupBy("run_id").agg(F.collect_set("fold").alias("_folds"))
+    earlier = scored.join(F.broadcast(folds), "run_id").select(
+        "run_id", F.explode(F.filter("_folds", lambda f: f > F.col("fold"))).alias("fold"), "label", "score")
+    tuned = metrics.scorecard(earlier, keys, target).select(*keys, "threshold")
+    held_out = scored.join(F.broadcast(tuned), keys)  # one row per run and fold
+    at_tuned = metrics.fixed_cutoff(held_out, [*keys, "threshold"], F.col("threshold"))
+    at_default = metrics.fixed_cutoff(held_out, keys, cutoff).select(
+        *keys, F.col("precision").alias("default_precision"), F.col("recall").alias("default_recall"))
+    return at_tuned.join(at_default, keys).select(
+        *keys, "threshold", (F.col("tp") + F.col("fp")).alias("n_alerts"), "precision", "recall",
+        "default_precision", "default_recall")
+
+
+def held_out_alert_threshold(spark: SparkSession, data_dir: str, shuffled_run: str = "rnd_logreg") -> DataFrame:
+    """Alert thresholds tuned on earlier folds, measured on the next, against the 0.5 cutoff.
+
+    ``shuffled_run`` is left out: its folds are not in time order, so none of them is earlier than another.
+    """
+    return held_out_thresholds(materialize(scores(spark, data_dir).where(F.col("run_id") != shuffled_run)))
+
+
 def stage_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the cumulative-stage runs joined to the stage order."""
     stages = tables.process_stages(spark, data_dir).select("stage", "stage_order")

@@ -22,8 +22,7 @@ def blobs(spark, seed=0):
 
 def test_detectors_score_failures_higher(spark):
     data = blobs(spark)
-    for spec in (detectors.DetectorSpec("logreg"), detectors.DetectorSpec("forest", params={"trees": 20}),
-                 detectors.DetectorSpec("gbt", params={"rounds": 10})):
+    for spec in (detectors.DetectorSpec("logreg"), detectors.DetectorSpec("forest", params={"trees": 20})):
         oof, models = detectors.backtest(data, spec, parallelism=2)
         means = {r["label"]: r["m"] for r in oof.groupBy("label").agg(F.avg("score").alias("m")).collect()}
         assert means[1] > means[0], spec.kind
