@@ -6,13 +6,14 @@ it, so a passage in thousands of documents gives thousands of links, not million
 pairs.  The links of two documents are chained: a chain goes forward in both, each
 seed adds to its score, and every word skipped between seeds costs.  A Fenwick tree
 over the places in one document finds the best chain to continue.  The chains are
-then aligned word by word, which gives a passage's exact bounds and its similarity.
+then aligned word by word and carried on at both ends, over changed words too, which
+gives a passage's bounds and its similarity.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, product
 from operator import itemgetter
 
 import numpy as np
@@ -26,7 +27,8 @@ from raretrace.session import saved
 
 SEED_WORDS, WINDOW = 6, 14
 GAP_COST, MAX_GAP = 0.1, 32  # per skipped word; a longer gap ends a passage
-MARGIN = 32  # words around a chain in which its passage may go on; seeds are never further apart in equal text
+MARGIN = 32  # words are fetched in steps of this; a passage may go on for two steps before and after its chain
+END_COSTS = 1, 4  # of a changed word, against an equal one, where a passage goes on: the second keeps four fifths equal
 MIN_WORDS, SIMILARITY = 40, 0.8
 
 
@@ -88,18 +90,61 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return int(row[-1])
 
 
-def align(a: np.ndarray, b: np.ndarray, links: list[tuple[int, int]]) -> tuple[int, int, int, int, float]:
-    """Bounds of the passage in both texts and the share of equal words in the longer one."""
-    (x, y), same = links[0], 0
-    while x and y and a[x - 1] == b[y - 1]:
-        x, y, same = x - 1, y - 1, same + 1
-    low = (x, y)
-    for (x, y), (u, v) in zip(links, links[1:]):
-        same += _common(a[x:u], b[y:v])
-    x, y = links[-1]
-    while x < len(a) and y < len(b) and a[x] == b[y]:
-        x, y, same = x + 1, y + 1, same + 1
-    return low[0], x, low[1], y, same / max(x - low[0], y - low[1])
+def carry_on(tails: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """How far each two texts go on alike from their start: ``[cost, text, (words, other words, equal words)]``.
+
+    For each of ``END_COSTS`` the end with the best score is taken, the nearest of equal ones.
+    """
+    reach, n = 2 * MARGIN, len(tails)
+    one, two = np.full((n, reach), -1, np.int64), np.full((n, reach), -2, np.int64)
+    equal = np.zeros(n, np.int64)
+    for k, (a, b) in enumerate(tails):
+        size = min(len(a), len(b))
+        changed = a[:size] != b[:size]
+        equal[k] = at = changed.argmax() if changed.any() else size
+        a, b = a[at:at + reach], b[at:at + reach]
+        one[k, :len(a)], two[k, :len(b)] = a, b
+    row = np.zeros((n, reach + 1), np.int64)  # longest common subsequence up to each place in the other text
+    places = np.arange(reach + 1)
+    best, ends = np.zeros((len(END_COSTS), n), np.int64), np.zeros((len(END_COSTS), n, 3), np.int64)
+    for i in range(reach):
+        same = two == one[:, i:i + 1]
+        hit = np.flatnonzero(same.any(axis=1))  # without an equal word nothing changes
+        if not len(hit):
+            continue
+        old = row[hit]
+        old[:, 1:] = np.maximum(old[:, 1:], old[:, :-1] + same[hit])
+        row[hit] = new = np.maximum.accumulate(old, axis=1)
+        for c, cost in enumerate(END_COSTS):
+            score = new * (1 + cost) - cost * np.maximum(places, i + 1)
+            at = score.argmax(axis=1)
+            top = score[np.arange(len(hit)), at]
+            more = top > best[c, hit]
+            best[c, hit[more]] = top[more]
+            ends[c, hit[more]] = np.stack([np.full(more.sum(), i + 1), at[more], new[more, at[more]]], axis=1)
+    return ends + equal[:, None]
+
+
+def align(chains: list[tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]], min_words: int,
+          similarity: float) -> list[tuple[int, int, int, int, float] | None]:
+    """Bounds of each chain's passage in both texts and the share of equal words in the longer one.
+
+    None if the passage is too short or too different.  One that is too different with its far ends is tried with nearer ones.
+    """
+    lows = carry_on([(a[:links[0][0]][::-1], b[:links[0][1]][::-1]) for a, b, links in chains])
+    highs = carry_on([(a[links[-1][0]:], b[links[-1][1]:]) for a, b, links in chains])
+    out = []
+    for k, (a, b, links) in enumerate(chains):
+        inner = sum(_common(a[x:u], b[y:v]) for (x, y), (u, v) in zip(links, links[1:]))
+        found = None
+        for low, high in product(lows[:, k].tolist(), highs[:, k].tolist()):
+            x, y, u, v = links[0][0] - low[0], links[0][1] - low[1], links[-1][0] + high[0], links[-1][1] + high[1]
+            alike = (low[2] + inner + high[2]) / max(u - x, v - y)
+            if min(u - x, v - y) >= min_words and alike >= similarity:
+                found = x, u, y, v, alike
+                break
+        out.append(found)
+    return out
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS,
@@ -145,7 +190,7 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def part(places: str, side: str) -> list[F.Column]:
         """The words to fetch, in steps of MARGIN so that many chains ask for the same ones."""
-        low = F.greatest(F.lit(0), F.floor(F.get(places, F.lit(0)) / MARGIN).cast("int") - 1) * MARGIN
+        low = F.greatest(F.lit(0), F.floor(F.get(places, F.lit(0)) / MARGIN).cast("int") - 2) * MARGIN
         return [low.alias(f"{side}low"), ((F.floor(F.element_at(places, -1) / MARGIN) + 3) * MARGIN).cast("int").alias(f"{side}high")]
 
     found = saved(links.repartition("row", "other").sortWithinPartitions("row", "other", "at", "other_at").mapInArrow(
@@ -168,12 +213,13 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     b = texts.toDF("other", "blow", "bhigh", "b")
 
     def bounds(cols):
-        out = []
-        for row, other, xs, ys, x0, y0, a, b in zip(*(cols[c] for c in ("row", "other", "xs", "ys", "alow", "blow", "a", "b"))):
-            x, u, y, v, alike = align(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32),
-                                      [(x - x0, y - y0) for x, y in zip(xs, ys)])
-            if min(u - x, v - y) >= min_words and alike >= similarity:
-                out.append((row, other, x + x0, u + x0, y + y0, v + y0, alike))
+        out, n = [], 500  # chains aligned at once
+        rows = list(zip(*(cols[c] for c in ("row", "other", "xs", "ys", "alow", "blow", "a", "b"))))
+        for part in (rows[i:i + n] for i in range(0, len(rows), n)):
+            ends = align([(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32), [(x - x0, y - y0) for x, y in zip(xs, ys)])
+                          for _, _, xs, ys, x0, y0, a, b in part], min_words, similarity)
+            out += [(row, other, end[0] + x0, end[1] + x0, end[2] + y0, end[3] + y0, end[4])
+                    for (row, other, _, _, x0, y0, _, _), end in zip(part, ends) if end]
         names = ("row", "other", "first_word", "end_word", "other_first", "other_end", "similarity")
         return {k: pa.array([r[i] for r in out], pa.float64() if i == 6 else pa.int64()) for i, k in enumerate(names)}
 

@@ -47,6 +47,21 @@ def test_planted_passages(spark):
     assert len(got) < 160
 
 
+def test_copies_that_each_have_other_changes(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(60):  # made up: every two rows share 50 words, two of them changed in the second
+        words = sentence(rng, "en", 50).split()
+        for doc in (2 * i, 2 * i + 1):
+            own = [f"w{doc}x{k}" for k in range(140)]
+            rows.append((doc, " ".join(own[:70] + words + own[70:]), None, None, None, None))
+            for at in rng.sample(range(4, 46), 2):
+                words[at] = f"changed{at}"
+    got = {r["doc_id"]: r for r in passages.shared_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert len(got) >= 58  # a copy without any run of words that was picked cannot be found
+    assert all((r["first_word"], r["end_word"]) == (70, 120) and r["similarity"] == 0.96 for r in got.values())
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(documents(), SCHEMA)
     got = {(r["doc_id"], r["other_id"]) for r in passages.shared_passages(docs).collect()}
