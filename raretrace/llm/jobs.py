@@ -103,5 +103,5 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passages of 40 words or more that a document shares with another, at least four fifths of the words equal."""
+    """Passages of 40 words or more that a document shares with another or repeats, four fifths of the words equal."""
     return passages.shared_passages(read_table(spark, data_dir, "documents"))

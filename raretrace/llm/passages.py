@@ -3,7 +3,8 @@
 Documents are linked by seeds: runs of six words, picked so that any nineteen equal
 words have one.  A seed links each document that has it to the first one that has
 it, so a passage in thousands of documents gives thousands of links, not millions of
-pairs.  The links of two documents are chained: a chain goes forward in both, each
+pairs.  Where two neighbouring seeds lead to different places, the pair of them is
+looked up as well, so that a passage made of common sentences is found too.  The links of two documents are chained: a chain goes forward in both, each
 seed adds to its score, and every word skipped between seeds costs.  A Fenwick tree
 over the places in one document finds the best chain to continue.  The chains are
 then aligned word by word and carried on at both ends, over changed words too, which
@@ -96,7 +97,7 @@ def carry_on(tails: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     For each of ``END_COSTS`` the end with the best score is taken, the nearest of equal ones.
     """
     reach, n = 2 * MARGIN, len(tails)
-    one, two = np.full((n, reach), -1, np.int64), np.full((n, reach), -2, np.int64)
+    one, two = np.zeros((n, reach), np.uint32), np.ones((n, reach), np.uint32)  # what is not filled is not equal
     equal = np.zeros(n, np.int64)
     for k, (a, b) in enumerate(tails):
         size = min(len(a), len(b))
@@ -104,9 +105,9 @@ def carry_on(tails: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         equal[k] = at = changed.argmax() if changed.any() else size
         a, b = a[at:at + reach], b[at:at + reach]
         one[k, :len(a)], two[k, :len(b)] = a, b
-    row = np.zeros((n, reach + 1), np.int64)  # longest common subsequence up to each place in the other text
-    places = np.arange(reach + 1)
-    best, ends = np.zeros((len(END_COSTS), n), np.int64), np.zeros((len(END_COSTS), n, 3), np.int64)
+    row = np.zeros((n, reach + 1), np.int16)  # longest common subsequence up to each place in the other text
+    places = np.arange(reach + 1, dtype=np.int16)
+    best, ends = np.zeros((len(END_COSTS), n), np.int16), np.zeros((len(END_COSTS), n, 3), np.int64)
     for i in range(reach):
         same = two == one[:, i:i + 1]
         hit = np.flatnonzero(same.any(axis=1))  # without an equal word nothing changes
@@ -149,11 +150,11 @@ def align(chains: list[tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]], mi
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS,
                     similarity: float = SIMILARITY) -> DataFrame:
-    """``id_col, first_word, end_word, other_id, other_first, other_end, similarity``: passages found in another row.
+    """``id_col, first_word, end_word, other_id, other_first, other_end, similarity``: passages found elsewhere.
 
-    Places count words (case and ASCII punctuation aside), the end not included.  Of the rows that share a passage the
-    first has no line of its own; the others name it.  Repeated rows share their whole text, null and empty texts share
-    nothing, and repeats within one row are not looked for.
+    Places count words (case and ASCII punctuation aside), the end not included.  Of the places that share a
+    passage the first has no line of its own; the others name an earlier one, which may be in the same row and, if a few
+    words recur over and over, overlap.  Repeated rows share their whole text, null and empty texts share nothing.
     """
     rows = packed_rows(docs, id_col, text_col)
 
@@ -167,16 +168,28 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 "at": np.concatenate([at for _, at in found]).astype(np.int32)}
 
     picked = saved(map_batches(rows.select("_row", "size", "packed"), pick, "row long, key long, at int"))
-    # written, so that the join shuffles both sides and Spark can split a seed that very many documents have
-    first = saved(picked.groupBy("key").agg(F.min(F.struct("row", "at")).alias("f"), F.max("row").alias("last")).where(
-        "f.row < last").select("key", F.col("f.row").alias("other"), F.col("f.at").alias("other_at")))
-    links = picked.join(first, "key").where("row != other").select("row", "other", "at", "other_at")
+    def firsts(places: DataFrame) -> DataFrame:
+        """``key, other, other_at``: the first place of every key that has more than one.
+
+        Written, so that a join shuffles both sides and Spark can split a key that very many documents have.
+        """
+        place = F.struct("row", "at")
+        return saved(places.groupBy("key").agg(F.min(place).alias("f"), F.max(place).alias("last")).where("f < last").select(
+            "key", F.col("f.row").alias("other"), F.col("f.at").alias("other_at")))
+
+    linked = saved(picked.join(firsts(picked), "key"))
+    after = F.lead(F.struct("key", "at", "other", "other_at")).over(Window.partitionBy("row").orderBy("at"))
+    seams = saved(linked.withColumn("n", after).where(F.col("n.at") - F.col("at") <= MAX_GAP).where(
+        (F.col("n.other") != F.col("other")) | (F.col("n.other_at") - F.col("other_at") != F.col("n.at") - F.col("at"))).select(
+            "row", F.xxhash64("key", "n.key").alias("key"), "at"))
+    links = linked.unionByName(seams.join(firsts(seams), "key")).where("row != other or at != other_at").select(
+        "row", "other", "at", "other_at")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stream = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         out = []
         for (row, other), group in groupby(stream, key=itemgetter(0, 1)):
-            for run in chain([(x, y) for _, _, x, y in group]):
+            for run in chain(list(dict.fromkeys((x, y) for _, _, x, y in group))):
                 if run[-1][0] - run[0][0] + SEED_WORDS + 2 * MARGIN >= min_words:
                     out.append((row, other, [x for x, _ in run], [y for _, y in run]))
             if len(out) >= 5000:

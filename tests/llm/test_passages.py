@@ -62,6 +62,22 @@ def test_copies_that_each_have_other_changes(spark):
     assert all((r["first_word"], r["end_word"]) == (70, 120) and r["similarity"] == 0.96 for r in got.values())
 
 
+def test_passages_of_common_halves_and_within_a_row(spark):
+    rng = random.Random(12)
+    texts, want = [], set()
+    for i in range(0, 160, 4):  # each half of a shared passage stands in an earlier row too
+        halves = [" ".join(f"w{i}h{h}x{k}" for k in range(30)) for h in (0, 1)]
+        texts += [f"{sentence(rng, 'fr', 70)} {part} {sentence(rng, 'de', 70)}" for part in (*halves, *[" ".join(halves)] * 2)]
+        want.add((i + 3, 70, 130, i + 2, 70, 130))
+    twice = sentence(rng, "en", 50)
+    texts.append(f"{twice} {sentence(rng, 'fr', 70)} {twice}")
+    want.add((160, 120, 170, 160, 0, 50))
+    docs = spark.createDataFrame([(i, t, None, None, None, None) for i, t in enumerate(texts)], SCHEMA)
+    got = {tuple(r)[:6] for r in passages.shared_passages(docs).collect()}
+    assert {r[0] for r in got} == {r[0] for r in want}
+    assert len(got & want) > 35  # words around a passage are equal by chance now and then
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(documents(), SCHEMA)
     got = {(r["doc_id"], r["other_id"]) for r in passages.shared_passages(docs).collect()}
