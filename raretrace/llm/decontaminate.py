@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from raretrace.llm.texts import map_batches
+from raretrace.llm.texts import map_batches, numbered
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -183,6 +183,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that hold no benchmark item, with the columns of ``docs``.  Rows without an id stay."""
-    leaked = benchmark_matches(docs, benchmark, id_col, text_col).select(id_col).distinct()
-    return docs.join(leaked, id_col, "left_anti").select(docs.columns)
+    """The rows whose text holds no benchmark item, with the columns of ``docs``.  Each row is judged by its own text."""
+    rows, number = numbered(docs)
+    leaked = benchmark_matches(rows, benchmark, number, text_col).select(number).distinct()
+    return rows.join(leaked, number, "left_anti").select(docs.columns)

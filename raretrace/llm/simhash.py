@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raretrace.functions.graph import component_roots
-from raretrace.llm.texts import map_batches
+from raretrace.llm.texts import map_batches, numbered
 from raretrace.session import saved
 
 SHINGLE_WORDS = 4
@@ -182,10 +182,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents without those that nearly repeat another; the smallest id of each group stays.
+    """One row of each group of near duplicates, with the columns of ``docs``.
 
-    Columns are those of ``docs``.  Rows without an id stay, as do repeated rows of a document that stays.
+    The smallest id of the group stays, a null id only if there is no other.  Rows that repeat an id count like any other.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, words, max_bits)
-    repeats = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(repeats, id_col, "left_anti").select(docs.columns)
+    rows, number = numbered(docs)
+    groups = near_duplicate_groups(rows, number, text_col, words, max_bits).select(number, "component_id")
+    ids = rows.select(number, F.col(id_col).alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unknown"), "id", number))
+    kept = ids.join(groups, number).groupBy("component_id").agg(first.alias("first")).select(f"first.{number}")
+    return rows.join(kept, number, "left_semi").select(docs.columns)

@@ -25,6 +25,15 @@ def map_batches(df: DataFrame, rows: Callable[[dict[str, list]], dict[str, objec
     return df.mapInArrow(run, schema)
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """A written copy of ``docs`` with a number for every row, and the name of that column.
+
+    Steps that pick single rows go by it, as ids may be null or repeated.
+    """
+    name = "_row" + "_" * max(map(len, docs.columns))  # longer than any other
+    return saved(docs.withColumn(name, F.monotonically_increasing_id())), name
+
+
 def packed_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``_row, _id, size, packed``: a written copy of the texts as compressed UTF-8, for jobs that shuffle them.
 

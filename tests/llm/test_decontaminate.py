@@ -45,4 +45,7 @@ def test_clean_rows_stay(spark):
     items = spark.createDataFrame([(1, documents()[3][1])], "item_id long, text string")
     kept = dc.without_benchmark(docs, items)
     assert kept.columns == docs.columns and kept.count() == docs.count() - 1
+    leak, clean = documents()[3][1], documents()[4][1]
+    rows = spark.createDataFrame([(None, leak), (None, clean), (8, leak), (8, clean)], "doc_id long, text string")
+    assert {tuple(r) for r in dc.without_benchmark(rows, items).collect()} == {(None, clean), (8, clean)}
     assert dc.without_benchmark(docs, items.where("false")).count() == docs.count()

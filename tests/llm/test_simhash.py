@@ -60,10 +60,18 @@ def test_odd_rows_and_kept_documents(spark):
     kept = simhash.keep_one_per_group(docs)
     ids = [r["doc_id"] for r in kept.collect()]
     assert kept.columns == docs.columns
-    assert 120 in ids and 121 not in ids and ids.count(5) == 2 and None in ids
+    assert 120 in ids and 121 not in ids and ids.count(5) == 1 and None not in ids and 6 in ids
     assert simhash.keep_one_per_group(docs.where("false")).count() == 0
 
 
+def test_one_row_stays_of_each_group_whatever_its_id(spark):
+    texts = [r[1] for r in documents(4)[:4]]
+    rows = [(None, texts[0]), (None, texts[0]), (7, texts[1]), (7, texts[2]), (3, texts[2]), (9, texts[3]), (9, texts[3])]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(None, texts[0]), (7, texts[1]), (3, texts[2]), (9, texts[3])], key=str)
+
+
 def test_too_wide_a_distance_is_refused(spark):
     with pytest.raises(ValueError):
         simhash.near_links(spark.createDataFrame([(1,)], "simhash long"), max_bits=5)
