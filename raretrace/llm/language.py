@@ -79,11 +79,13 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-        max_rows: int = 8000) -> LanguageModel:
+        max_rows: int = 8000, language_rows: int = 200) -> LanguageModel:
     """Fit a model on labelled texts.
 
-    ``max_rows`` bounds the texts whose n-grams are used for the weights and, a fifth of them, for the temperature;
-    they are picked by a hash of the id.  Rows without text, label or letters teach nothing.  Without any labelled
+    About ``max_rows`` texts, picked by a hash of the id, are used for the weights and, a fifth of them, for the
+    temperature.  A language that would have fewer than ``language_rows`` among them gets about that many, or all it
+    has, so that it is learnt however rare it is.  The model has no term for how common a language is, so these rows
+    need no smaller weight.  Rows without text, label or letters teach nothing.  Without any labelled
     row the model knows no language and calls every text ``und``.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
@@ -122,10 +124,11 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
         return {"key": pa.array(cols["key"], pa.int64()), "label": pa.array(cols["label"], pa.int32()),
                 "at": pa.array(at, pa.list_(pa.int32())), "value": pa.array(value, pa.list_(pa.float32()))}
 
-    share = min(1.0, max_rows / total)
+    shares = [min(1.0, max(max_rows / total, language_rows / sizes[x])) for x in languages]
     draw = F.pmod("key", F.lit(1 << 30)) / F.lit(float(1 << 30))
     number = F.array_position(F.array(*[F.lit(x) for x in languages]), F.col("lang")).cast("int") - 1
-    sample = map_batches(rows.where(draw < share).select("key", "text", number.alias("label")), sparse,
+    drawn = rows.withColumn("label", number).where(draw < F.get(F.array(*map(F.lit, shares)), F.col("label")))
+    sample = map_batches(drawn.select("key", "text", "label"), sparse,
                          "key long, label int, at array<int>, value array<float>").where(F.size("at") > 0)
     # four fifths of the sample, by hash, fit the weights, the rest the temperature
     check = F.pmod(F.xxhash64("key"), F.lit(5)) == 0

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from raretrace.llm import jobs, language
-from tests.llm.rows import SCHEMA, documents
+from tests.llm.rows import SCHEMA, documents, sentence
 
 
 def test_held_out_accuracy(spark, sf001):
@@ -15,6 +17,16 @@ def test_held_out_accuracy(spark, sf001):
     assert right.first()[0] > 0.97
 
 
+def test_a_rare_language_is_learnt_from_a_large_table(spark):
+    rng = random.Random(13)
+    rows = [(i, sentence(rng, "fr" if i % 100 == 0 else ("en", "de")[i % 2], 30)) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn(
+        "lang", F.when(F.col("doc_id") % 100 == 0, "fr").when(F.col("doc_id") % 2 == 0, "en").otherwise("de"))
+    model = language.fit(docs, max_rows=80, language_rows=30)
+    found = language.predict(docs.where("lang = 'fr'"), model).groupBy("lang_pred").count().collect()
+    assert {r["lang_pred"]: r["count"] for r in found} == {"fr": 40}
+
+
 def test_odd_texts(spark):
     docs = spark.createDataFrame(documents(), SCHEMA)
     model = language.fit(docs)
