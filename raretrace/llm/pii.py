@@ -30,8 +30,12 @@ FORMATS = {
     "card": r"(?<![0-9])[0-9](?:[ -]?+[0-9]){12,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-#: Words that could be an identifier: they hold a digit or an at sign.
-TOKEN = r"(?<!\S)(?=[^\s0-9@]*+[0-9@])\S++"
+_AT = r"(?i:\(at\)|\[at\])"
+_GROUP = r"\(?[0-9]{1,5}+\)?+(?:-[0-9]{1,5}+)*+(?![^\s.,;:!?]|[.,;:!?]\S)"
+#: What could be an identifier: words around a written-out at sign, six or more digits in groups with blanks between
+#: them, and single words that hold a digit or an at sign of either form.
+TOKEN = (rf"(?<!\S)(?:[^\s()\[\]]++ ?{_AT} ?\S++|(?=(?:[ ()-]*+[0-9]){{6}}){_GROUP}(?: {_GROUP})++[.,;:!?]*+"
+         rf"|(?=[^\s0-9@]*+[0-9@]|\S*?{_AT})\S++)")
 #: What an unseen identifier must look like to be taken for one of a kind.
 LIKE = {"email": r"@|\(at\)|\[at\]", "ip": r"[0-9a-f]+([.:][0-9a-f]+){3}", "card": r"[0-9].*([0-9].*){11}",
         "phone": r"[0-9].*([0-9].*){5}"}
@@ -44,6 +48,9 @@ _SPAN = "array<struct<start:int,end:int,hit:string,before:string>>"
 
 def located(text: Column, pattern: str) -> Column:
     """Leftmost matches that do not overlap: ``start``, ``end`` (code points), ``hit`` and the text just ``before``."""
+    def last(part: Column) -> Column:
+        return F.substring(part, -CONTEXT_CHARS, CONTEXT_CHARS)
+
     def walk(parts: Column) -> Column:
         hits, gaps = parts["hits"], parts["gaps"]
 
@@ -51,11 +58,12 @@ def located(text: Column, pattern: str) -> Column:
             gap, hit = F.get(gaps, i), F.get(hits, i)
             start = done["end"] + F.length(gap)
             end = start + F.length(hit)
-            row = F.struct(start.alias("start"), end.alias("end"), hit.alias("hit"),
-                           F.substring(gap, -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"))
-            return F.struct(end.alias("end"), F.concat(done["rows"], F.array(row)).alias("rows"))
+            before = last(F.concat(done["tail"], last(gap)))
+            row = F.struct(start.alias("start"), end.alias("end"), hit.alias("hit"), before.alias("before"))
+            return F.struct(end.alias("end"), last(F.concat(before, last(hit))).alias("tail"),
+                            F.concat(done["rows"], F.array(row)).alias("rows"))
 
-        first = F.struct(F.lit(0).alias("end"), F.array().cast(_SPAN).alias("rows"))
+        first = F.struct(F.lit(0).alias("end"), F.lit("").alias("tail"), F.array().cast(_SPAN).alias("rows"))
         return F.when(F.size(hits) == 0, F.array().cast(_SPAN)).otherwise(F.aggregate(
             F.sequence(F.lit(0), F.size(hits) - 1), first, step, lambda done: done["rows"]))
 
@@ -135,7 +143,7 @@ def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     text = F.coalesce(F.col(text_col), F.lit(""))
 
     def outside(base: Column) -> Column:
-        tokens = F.when(text.rlike("[0-9@]"), located(text, TOKEN)).otherwise(F.array().cast(_SPAN))
+        tokens = F.when(text.rlike(f"[0-9@]|{_AT}"), located(text, TOKEN)).otherwise(F.array().cast(_SPAN))
         free = F.filter(tokens, lambda t: ~F.exists(base, lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
         return F.struct(base.alias("known"), free.alias("free"))
 

@@ -57,6 +57,17 @@ def test_context_finds_unseen_identifiers(spark):
     assert {k: v for k, v in found.items() if v} == {12: ["someone(at)host7"]}
 
 
+def test_context_finds_written_out_and_spaced_forms(spark):
+    seeds = [f"Please write to person{i}@mail{i}.example or desk 9 phone +1 555 010 {1000 + i} today." for i in range(12)]
+    unseen = {"Please write to {} for help.": ["john(at)example.com", "john [AT] example.com", "<john(at)example.com>"],
+              "Our desk 9 phone {} is open.": ["(555) 123-4567", "555 123 4567", "555-123-4567"]}
+    cases = [(form.format(hit), hit) for form, hits in unseen.items() for hit in hits]
+    texts = [*seeds, *[text for text, _ in cases], "Our desk 9 phone 12 34 is open."]
+    got = pii.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r["doc_id"]: [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["found"]] for r in got}
+    assert {k: v for k, v in found.items() if v} == {12 + i: [hit] for i, (_, hit) in enumerate(cases)}
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(documents(), SCHEMA)
     got = pii.find(docs)
