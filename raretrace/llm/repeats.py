@@ -14,6 +14,8 @@ of them.  Three steps find these strings exactly:
    followed by the step back, turns an order by the first h bytes into one by the first
    h + 40.  No suffixes are compared.  Rotations that never part within ``length`` bytes
    have a common prefix at least that long; such an interval is a repeated string.
+   An anchor in very many texts, such as a short footer, would make one large task: the
+   strings of its pieces are counted by their digests instead, over all tasks.
 3. The repeats go back to every place where their piece occurs.
 
 Texts are packed before they are shuffled, and only anchors, not texts, are counted.
@@ -37,6 +39,7 @@ GRAM = 24
 STEP = 40  # bytes that one refinement adds; divides LENGTH
 BLOCK = 1 << 20  # window starts that are handled at once
 MERGE_BYTES = 1 << 16  # text of the anchors that are merged together; small enough for the processor's cache
+LARGE_BYTES = 1 << 21  # text that one anchor's pieces may have to be merged in one task, which takes some 200 times that
 
 _TABLE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -158,6 +161,35 @@ def repeated_starts(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
     return dealt.mapInArrow(run, "anchor long, piece_id long, low long, high long")
 
 
+def counted_starts(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
+    """What ``repeated_starts`` gives, by counting the digest of every string: no task holds all pieces of an anchor."""
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 100):  # a piece has up to ``length`` strings
+                cols = batch.slice(at, 100).to_pydict()
+                sizes = [len(p) - length + 1 for p in cols["piece"]]
+                yield pa.RecordBatch.from_pydict({
+                    name: np.repeat(np.array(cols[name], np.int64), sizes) for name in ("anchor", "piece_id", "times")} | {
+                    "low": np.concatenate([np.arange(n) for n in sizes]),
+                    "string": pa.array([hashlib.blake2b(p[i:i + length], digest_size=16).digest()
+                                        for p, n in zip(cols["piece"], sizes) for i in range(n)], pa.binary())})
+
+    def ranges(cols):
+        out = []
+        for anchor, piece_id, lows in zip(cols["anchor"], cols["piece_id"], cols["lows"]):
+            flags = np.zeros(max(lows) + 1, bool)
+            flags[lows] = True
+            out += [(anchor, piece_id, low, high) for low, high in zip(*_ranges(flags))]
+        return {name: np.array([r[i] for r in out], np.int64) for i, name in enumerate(("anchor", "piece_id", "low", "high"))}
+
+    found = pieces.select("anchor", "piece_id", "piece", "times").mapInArrow(
+        strings, "anchor long, piece_id long, times long, low long, string binary")
+    # written, so that the join shuffles both sides and Spark can split a string that very many pieces have
+    again = saved(found.groupBy("string").agg(F.sum("times").alias("n")).where("n > 1").select("string"))
+    return map_batches(found.join(again, "string").groupBy("anchor", "piece_id").agg(F.collect_list("low").alias("lows")),
+                       ranges, "anchor long, piece_id long, low long, high long")
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
     """``id_col, n_bytes, n_removed, n_spans, kept, kept_sha256`` of every row.
 
@@ -187,25 +219,32 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                           "_row long, anchor long, start int, count int, piece_id long")
     seen = anchors.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("n"), (F.min("piece_id") != F.max("piece_id")).alias("differ")).where("n > 1")
-    places = saved(anchors.join(seen.select("anchor", "differ"), "anchor"))
+    large = F.col("differ") & (F.col("n") * (2 * length - GRAM) > LARGE_BYTES)  # no piece is longer than that
+    # written, so that the join shuffles both sides and Spark can split an anchor that very many texts have
+    places = saved(anchors.join(saved(seen.select("anchor", "differ", large.alias("large"))), "anchor"))
 
     # anchors whose pieces differ: cut each different piece once, where it occurs first
-    different = places.where("differ").groupBy("anchor", "piece_id").agg(
+    different = places.where("differ").groupBy("anchor", "piece_id", "large").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("_row", "start", "count")).alias("at"))
-    asked = different.groupBy("at._row").agg(F.collect_list(F.struct("anchor", "piece_id", "times", "at")).alias("runs"))
+    asked = different.groupBy("at._row").agg(F.collect_list(F.struct("anchor", "piece_id", "times", "large", "at")).alias("runs"))
 
     def cut(cols):
         out = []
         for packed, size, spots in zip(cols["packed"], cols["size"], cols["runs"]):
             text = unpack(packed, size)
             out += [(s["anchor"], s["piece_id"], text[s["at"]["start"]:s["at"]["start"] + s["at"]["count"] + length - 1],
-                     s["times"]) for s in spots]
-        kinds = {"anchor": pa.int64(), "piece_id": pa.int64(), "piece": pa.binary(), "times": pa.int64()}
+                     s["times"], s["large"]) for s in spots]
+        kinds = {"anchor": pa.int64(), "piece_id": pa.int64(), "piece": pa.binary(), "times": pa.int64(), "large": pa.bool_()}
         return {name: pa.array([r[i] for r in out], kind) for i, (name, kind) in enumerate(kinds.items())}
 
     pieces = map_batches(rows.select("_row", "packed", "size").join(asked, "_row").drop("_row"), cut,
-                         "anchor long, piece_id long, piece binary, times long")
-    merged = places.where("differ").join(repeated_starts(pieces, length), ["anchor", "piece_id"]).select(
+                         "anchor long, piece_id long, piece binary, times long, large boolean")
+    if places.where("large").head(1):
+        pieces = saved(pieces)
+        starts = repeated_starts(pieces.where("not large"), length).union(counted_starts(pieces.where("large"), length))
+    else:
+        starts = repeated_starts(pieces, length)
+    merged = places.where("differ").join(starts, ["anchor", "piece_id"]).select(
         "_row", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))
     equal = places.where(~F.col("differ")).select(
         "_row", F.col("start").cast("long").alias("low"), (F.col("start") + F.col("count")).cast("long").alias("high"))

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from raretrace.llm import repeats
 from tests.llm.rows import SCHEMA, documents, sentence
@@ -43,6 +44,25 @@ def test_same_as_all_strings(spark, monkeypatch, block):
     assert [(*v[:3], bytes(v[3]), v[4]) for _, v in sorted(got.items())] == list(_plain(texts, 200))
 
 
+def test_a_short_footer_of_many_texts_is_not_merged_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "LARGE_BYTES", 1 << 14, raising=False)
+    merge, most = repeats.repeated_starts, []
+
+    def watched(pieces, length):
+        sizes = pieces.groupBy("anchor").agg(F.sum(F.octet_length("piece")).alias("n"))
+        most.append(sizes.agg(F.max("n")).first()[0] or 0)
+        return merge(pieces, length)
+
+    monkeypatch.setattr(repeats, "repeated_starts", watched)
+    rng = random.Random(14)
+    footer, ends = sentence(rng, "en", 40)[:150], [sentence(rng, "fr", 20) for _ in range(20)]
+    texts = [f"{sentence(rng, 'de', 40)} {footer} {rng.choice(ends) if i % 3 else sentence(rng, 'fr', 20)}" for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: tuple(r)[1:] for r in repeats.remove_repeats(docs).collect()}
+    assert [(*v[:3], bytes(v[3]), v[4]) for _, v in sorted(got.items())] == list(_plain(texts, 200))
+    assert max(most) <= 1 << 14
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(documents(), SCHEMA)
     assert repeats.remove_repeats(docs).count() == docs.count()
