@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raretrace.llm import decontaminate, language, mixing, passages, pii, quality_model, quality_rules, repeats, sharding, simhash
+from raretrace.llm import (
+    decontaminate,
+    language,
+    mixing,
+    packing,
+    passages,
+    periods,
+    pii,
+    quality_model,
+    quality_rules,
+    repeats,
+    resampling,
+    sharding,
+    simhash,
+)
 from raretrace.sources.tables import read_table
 
 
@@ -105,3 +121,29 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 40 words or more that a document shares with another or repeats, four fifths of the words equal."""
     return passages.shared_passages(read_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every document's tokens stand in training sequences of 1024, longer documents in pieces.
+
+    ``tokenizer_dir`` holds the vocabulary file; by default the environment variable TOKENIZER_DIR names it.
+    """
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), file.read())
+    return packing.place(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of every document for a benchmark-like collection, and the rank of the tenth that is drawn."""
+    return resampling.draws(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def repeating_stretches(docs: DataFrame) -> DataFrame:
+    """Number and digest of the runs of every text, its longest run, and a digest of the text without repetitions."""
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    start, length, period = -best["col2"], best["length"], -best["col3"]
+    return periods.find_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"),
+        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
