@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from raretrace.llm.decontaminate import words_of
 from raretrace.llm.texts import map_batches, numbered
 from raretrace.operators.splits import dense_index
+from raretrace.session import saved
 
 BATCH_WORDS = 1 << 19  # texts share a table up to about this many words; a longer text has its own
 
@@ -141,7 +142,7 @@ def draws(docs: DataFrame, target: DataFrame, percent: int = 10, min_words: int
     scored = weigh(docs, target, [id_col, *keep], text_col, longest, buckets).withColumn("score", F.col("weight") + F.floor(
         -1000 * F.ln(-F.ln((noise.cast("double") + 0.5) / 4294967296.0))))
     out_of_draw = (F.col("n_words") < min_words) | F.col(id_col).isNull()
-    placed = dense_index(scored.withColumn("_out", out_of_draw),
+    placed = dense_index(saved(scored.withColumn("_out", out_of_draw)),  # sorting by range reads its input twice
                          [F.col("_out"), F.desc("score"), F.asc(id_col)], "_place")
     taken = F.floor(F.lit(percent) * placed.agg(F.count_if(F.col("n_words") >= min_words)).scalar() / 100)
     rank = F.when(~F.col("_out") & (F.col("_place") < taken), F.col("_place") + 1)
