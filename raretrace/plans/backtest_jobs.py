@@ -1,7 +1,7 @@
 """Detector backtests and the paired comparisons built on them.
 
 Every job cleans each fold on its own training rows, fits a detector per fold
-(``operators.detectors``, ``operators.boosting``), scores the fold's test rows,
+(``operators.detectors``; comparisons of boosted variants ``operators.boosting``), scores the fold's test rows,
 and reports either one scorecard row per fold or one summary row per variant.
 Comparison jobs append one line per variant to the result log, in the order in
 which the job lists its variants.  Variants that differ only in their columns
@@ -11,11 +11,11 @@ share one cleaning pass, and all boosted models of a job are fitted together.
 from __future__ import annotations
 
 import os
-from collections import Counter
 from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,8 +90,7 @@ def random_forest_backtest(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def boosted_tree_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Walk-forward backtest of the class-balanced boosted trees: one scorecard row per fold."""
-    cleaned = materialize(clean_members(walk_forward_members(indexed_units(spark, data_dir))))
-    return fold_cards(write_oof(boosting.backtest(variant(cleaned, "gbt")), spark, "gbt", out_dir), "gbt")
+    return single_backtest(spark, data_dir, detectors.GBT, "gbt", out_dir)
 
 
 def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,23 +101,26 @@ def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def importance_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each fold's boosted detector splits on each input column, repeated for every test unit."""
+    """Importance of each input column in each fold's boosted detector, repeated for every test unit."""
     cleaned, models = boosted_detectors(spark, data_dir)
     columns = fold_columns(cleaned)
     rows = []
-    for fold, (_, trees) in models.items():
-        splits_on = Counter(int(c) for tree in trees for c in tree.column if c >= 0)
-        rows += [(fold, name, float(splits_on[i]) if trees else 1.0) for i, name in enumerate(columns[fold])]
+    for fold, model in models.items():
+        weights = model.featureImportances.toArray()
+        if len(weights) != len(columns[fold]):
+            weights = [1.0] * len(columns[fold])
+        rows += [(fold, name, abs(float(w))) for name, w in zip(columns[fold], weights)]
     # one row per fold and model input column: bounded by the model, not the data
     table = spark.createDataFrame(rows, "fold int, feature string, phi double")
     test = cleaned.where(F.col("role") == "test").select("fold", "unit_id")
     return test.join(F.broadcast(table), "fold").select("fold", "unit_id", "feature", "phi")
 
 
-def boosted_detectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[int, tuple[float, list[boosting.Tree]]]]:
+def boosted_detectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[int, GBTClassificationModel]]:
     """The cleaned walk-forward rows and each fold's boosted detector, as ``boosted_tree_backtest`` fits it."""
     cleaned = materialize(clean_members(walk_forward_members(indexed_units(spark, data_dir))))
-    return cleaned, {fold: model for (_, fold), model in boosting.fit_models(variant(cleaned, "gbt")).items()}
+    _, models = detectors.backtest(cleaned, detectors.GBT)
+    return cleaned, {fold: model for (fold, _), model in models.items()}
 
 
 def fold_columns(cleaned: DataFrame) -> dict[int, list[str]]:
@@ -327,10 +329,10 @@ def blend_comparison(spark: SparkSession, data_dir: str, log_path: str | None =
     members = walk_forward_members(indexed_units(spark, data_dir))
     cleaned = materialize(clean_members(members, cleaning.NO_INDICATORS))
     lr, _ = detectors.backtest(cleaned, detectors.LOGREG, seeds=(0,))
-    gb = boosting.backtest(variant(cleaned, "gbt"), boosting.Boosting(seed=0))
+    gb, _ = detectors.backtest(cleaned, detectors.GBT, seeds=(0,))
     blend = lr.alias("a").join(gb.alias("b"), ["fold", "unit_id", "label"]).select(
         "fold", "unit_id", "label", ((F.col("a.score") + F.col("b.score")) / 2.0).alias("score"))
-    scored = tag(lr, "logreg").unionByName(gb).unionByName(tag(blend, "blend"))
+    scored = tag(lr, "logreg").unionByName(tag(gb, "gbt")).unionByName(tag(blend, "blend"))
     return summarise(spark, scored, "blend_comparison", log_path, ["logreg", "gbt", "blend"])
 
 
@@ -382,9 +384,14 @@ def explained_units(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[D
 
     ``attributions``: ``fold, unit_id, feature, phi``, one row per input column.  ``base_values``: ``fold,
     base_value``.  ``log_odds``: ``fold, unit_id, log_odds``.  For every unit the fold's base value and the
-    unit's attributions add up to its log-odds of failure.
+    unit's attributions add up to its log-odds of failure.  The detectors themselves are saved under ``detectors``.
     """
-    cleaned, models = boosted_detectors(spark, data_dir)
+    cleaned, fitted = boosted_detectors(spark, data_dir)
+    models = {}
+    for fold, model in fitted.items():
+        path = os.path.join(out_dir, "detectors", str(fold))
+        model.save(path)
+        models[fold] = treeshap.read_trees(spark, path)
     explained = materialize(treeshap.attribute(cleaned.where(F.col("role") == "test"), models))
     # one row per fold
     names = spark.createDataFrame([(fold, columns) for fold, columns in fold_columns(cleaned).items()],
