@@ -28,16 +28,18 @@ LINE_SCHEMA = T.StructType([
 ])
 
 NUMBER = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|inf|-inf)$"
-LABEL_LINE = r'^\s*(-?[0-9]+)\s+"([0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2})"\s*$'
-TIME_FORMAT = "dd/MM/yyyy HH:mm:ss"
+LABEL_LINE = r'^\s*(-?[0-9]+)\s+"([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])"\s*$'
 WHITE = r"^\s+|\s+$"
 
 
 def kept_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines with their 0-based position among the batch's non-blank lines.
 
-    A batch is one delivered file, so numbering inside a batch stays small.
+    A batch is one delivered file, so numbering inside a batch stays small.  Lines that have a ``position`` and a
+    ``body`` already (``landed.text_lines``) stay as they are.
     """
+    if "position" in lines.columns:
+        return lines
     body = F.regexp_replace(F.col("line"), WHITE, "")
     kept = lines.select("batch_id", "line_no", body.alias("body")).where(F.col("body") != "")
     w = Window.partitionBy("batch_id").orderBy("line_no")
@@ -56,9 +58,9 @@ def parse_sensor_lines(lines: DataFrame, width: int = 590) -> DataFrame:
 def parse_label_lines(lines: DataFrame) -> DataFrame:
     """``batch_id, position, ok, ts, label`` per non-blank label line."""
     kept = kept_lines(lines)
-    raw_label = F.regexp_extract("body", LABEL_LINE, 1)
-    raw_ts = F.regexp_extract("body", LABEL_LINE, 2)
-    ts = F.try_to_timestamp(raw_ts, F.lit(TIME_FORMAT)).cast("timestamp_ntz")
+    raw_label, day, month, year, hour, minute, second = (F.regexp_extract("body", LABEL_LINE, i) for i in range(1, 8))
+    # built without a time zone, or an hour that daylight saving skips would move
+    ts = F.try_make_timestamp_ntz(*(part.try_cast("int") for part in (year, month, day, hour, minute, second)))
     label_value = raw_label.try_cast("long")
     ok = (raw_label != "") & label_value.isNotNull() & ts.isNotNull()
     return kept.select("batch_id", "position", ok.alias("ok"), ts.alias("ts"),

@@ -10,7 +10,8 @@ def fingerprint(expected: DataFrame, landed: DataFrame) -> DataFrame:
     """One row per distinct expected path: ``path, exists, sha256``.
 
     ``landed`` has ``path`` and ``content`` (binary), for example the output
-    of ``spark.read.format('binaryFile')`` or a table of landed files.  Paths
+    of ``spark.read.format('binaryFile')`` or a table of landed files; ``landed``
+    (the module) reads digests off files of any size and name.  Paths
     match exactly.  The digest is computed next to the content, and only the
     64-character digest travels through the join.
     """
@@ -18,10 +19,3 @@ def fingerprint(expected: DataFrame, landed: DataFrame) -> DataFrame:
     wanted = expected.select("path").distinct()
     joined = wanted.join(digests, "path", "left")
     return joined.select("path", F.col("sha256").isNotNull().alias("exists"), "sha256")
-
-
-def read_landed_files(spark, folder: str) -> DataFrame:
-    """Files under ``folder`` as ``path, size, modified_at, content`` (Spark's binary file source)."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return files.select("path", F.col("length").alias("size"), F.col("modificationTime").alias("modified_at"),
-                        "content")
