@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from raretrace.llm.decontaminate import Benchmark, shingle_keys, words_of_bytes
 from raretrace.llm.texts import map_batches, packed_rows, unpack
-from raretrace.session import saved
+from raretrace.session import discard, saved
 
 SEED_WORDS, WINDOW = 6, 14
 GAP_COST, MAX_GAP = 0.1, 32  # per skipped word; a longer gap ends a passage
@@ -177,12 +177,15 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return saved(places.groupBy("key").agg(F.min(place).alias("f"), F.max(place).alias("last")).where("f < last").select(
             "key", F.col("f.row").alias("other"), F.col("f.at").alias("other_at")))
 
-    linked = saved(picked.join(firsts(picked), "key"))
+    first = firsts(picked)
+    linked = saved(picked.join(first, "key"))
+    discard(picked, first)
     after = F.lead(F.struct("key", "at", "other", "other_at")).over(Window.partitionBy("row").orderBy("at"))
     seams = saved(linked.withColumn("n", after).where(F.col("n.at") - F.col("at") <= MAX_GAP).where(
         (F.col("n.other") != F.col("other")) | (F.col("n.other_at") - F.col("other_at") != F.col("n.at") - F.col("at"))).select(
             "row", F.xxhash64("key", "n.key").alias("key"), "at"))
-    links = linked.unionByName(seams.join(firsts(seams), "key")).where("row != other or at != other_at").select(
+    first = firsts(seams)
+    links = linked.unionByName(seams.join(first, "key")).where("row != other or at != other_at").select(
         "row", "other", "at", "other_at")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,6 +211,7 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     found = saved(links.repartition("row", "other").sortWithinPartitions("row", "other", "at", "other_at").mapInArrow(
         build, "row long, other long, xs array<int>, ys array<int>").select("*", *part("xs", "a"), *part("ys", "b")))
+    discard(linked, seams, first)
     asked = found.select("row", F.col("alow").alias("low"), F.col("ahigh").alias("high")).union(
         found.select("other", "blow", "bhigh")).distinct().groupBy("row").agg(
             F.collect_list(F.struct("low", "high")).alias("parts"))
@@ -222,6 +226,8 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     texts = saved(map_batches(rows.select("_row", "packed", "size").join(asked.withColumnRenamed("row", "_row"), "_row"),
                               fetch, "row long, low int, high int, words binary"))
+    ids = saved(rows.select(F.col("_row").alias("row"), F.col("_id").alias(id_col)))
+    discard(rows)
     a = texts.toDF("row", "alow", "ahigh", "a")
     b = texts.toDF("other", "blow", "bhigh", "b")
 
@@ -236,14 +242,14 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         names = ("row", "other", "first_word", "end_word", "other_first", "other_end", "similarity")
         return {k: pa.array([r[i] for r in out], pa.float64() if i == 6 else pa.int64()) for i, k in enumerate(names)}
 
+    # very many links can lead to one place: they meet its words first, while they are short
     passages = map_batches(
-        found.join(a, ["row", "alow", "ahigh"]).join(b, ["other", "blow", "bhigh"]), bounds,
+        found.join(b, ["other", "blow", "bhigh"]).join(a, ["row", "alow", "ahigh"]), bounds,
         "row long, other long, first_word long, end_word long, other_first long, other_end long, similarity double")
     # seeds at the edges of a passage can lead to another row than the rest: drop what lies within a passage before it
     before = Window.partitionBy("row").orderBy("first_word", F.desc("end_word"), "other", "other_first").rowsBetween(
         Window.unboundedPreceding, -1)
     passages = passages.withColumn("reach", F.coalesce(F.max("end_word").over(before), F.lit(0))).where(
         "end_word > reach").drop("reach")
-    ids = rows.select(F.col("_row").alias("row"), F.col("_id").alias(id_col))
     return passages.join(ids, "row").join(ids.toDF("other", "other_id"), "other").select(
         id_col, "first_word", "end_word", "other_id", "other_first", "other_end", "similarity")
