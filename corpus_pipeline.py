@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raretrace.llm import decontaminate, jobs, language, sharding, simhash
-from raretrace.session import saved
+from raretrace.session import discard, saved
 from raretrace.sources.tables import read_table
 
 
@@ -51,7 +51,9 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``data_dir``."""
-    docs = read_table(spark, data_dir, "documents")
+    docs, before = read_table(spark, data_dir, "documents"), []
     for _, stage in STAGES:
         docs = saved(stage(spark, docs, data_dir))
+        discard(*before)
+        before = [docs]
     return docs
