@@ -63,11 +63,44 @@ def test_smote_balances_and_uses_true_nearest_neighbours(spark):
     assert [r["features"] for r in again] == [r["features"] for r in sorted(synth, key=lambda r: r["sample"])]
 
 
-def test_smote_balances_with_infinite_readings(spark):
+def test_smote_follows_the_formula_with_infinite_readings(spark):
     rng = np.random.default_rng(3)
     rows = [(0, i, int(i < 6), [float(x) for x in rng.normal(size=3)]) for i in range(40)]
     rows[0][3][1] = float("inf")
     rows[1][3][2] = float("-inf")
+    rows += [(1, i, int(i < 2), [1.0, 5.0] if i else [0.0, float("inf")]) for i in range(10)]
     out = smote.smote(spark.createDataFrame(rows, "fold int, unit_id long, fail int, features array<double>")).collect()
-    assert sum(r["label"] for r in out) == sum(1 - r["label"] for r in out) == 34
+    for fold, passes in ((0, 34), (1, 8)):
+        labels = [r["label"] for r in out if r["fold"] == fold]
+        assert sum(labels) == len(labels) - sum(labels) == passes
     assert not any(np.isnan(r["features"]).any() for r in out)
+    # x = (1, 5) and y = (0, inf)
+    made = [r["features"] for r in out if r["synthetic"] and r["fold"] == 1]
+    assert len(made) == 6 and all(0 < a < 1 and b == float("inf") for a, b in made)
+
+
+def test_neighbours_are_exact_with_few_comparisons(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(12, 6)) * 100
+    x = np.concatenate([centres[rng.integers(12, size=500)] + rng.normal(size=(500, 6)), np.ones((7, 6)) * 1e6,
+                        1e6 + np.arange(4)[:, None] * 1e-6 * np.ones((4, 6))])
+    rows = [(fold, i, v.tolist()) for fold in (0, 1) for i, v in enumerate(x)]
+    compare, visited = smote._compare, []
+
+    def counted(visits, cells, *rest):
+        sizes = cells.groupBy("fold", "cell").count()
+        visited.append(visits.join(sizes, ["fold", "cell"]).agg(F.sum("count")).first()[0] or 0)
+        return compare(visits, cells, *rest)
+
+    monkeypatch.setattr(smote, "_compare", counted)
+    got = smote.nearest_neighbours(spark.createDataFrame(rows, "fold int, unit_id long, features array<double>"), block_rows=50)
+    near = {}
+    for r in got.collect():
+        near.setdefault((r["fold"], r["unit_id"]), []).append((r["dist"], r["nbr_id"]))
+    assert len(near) == len(rows)
+    for (_, i), found in near.items():
+        dist = np.sqrt(((x - x[i]) ** 2).sum(axis=1))
+        dist[i] = np.inf
+        assert np.allclose(sorted(d for d, _ in found), np.sort(dist)[:5], rtol=1e-12)
+        assert all(np.isclose(dist[n], d, rtol=1e-12) for d, n in found)
+    assert sum(visited) < 0.3 * 2 * len(x) ** 2
