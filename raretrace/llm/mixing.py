@@ -87,18 +87,19 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, Column],
     # the range in which the prefix ends, and what is left of the budget when it begins
     last = ends.where("until > rest").groupBy(*levels).agg(
         F.min("span").alias("span"), F.min_by(F.col("rest") - F.col("until") + F.col("tokens"), "span").alias("left"))
-    edge = narrow.withColumn("span", span).join(F.broadcast(last), [*levels, "span"]).groupBy(
+    edge = narrow.withColumn("span", span).join(last, [*levels, "span"]).groupBy(
         *levels, "span", "left", "place").agg(F.sum("tokens").alias("tokens"))
     within = Window.partitionBy(*levels).orderBy(unsigned(F.col("place")))
+    own = "_" * (1 + max(map(len, docs.columns)))  # names that begin so are in no document
     cut = edge.withColumn("until", F.sum("tokens").over(within)).groupBy(*levels).agg(
         F.min(F.when(F.col("until") > F.col("left"), unsigned(F.col("place")))).alias("cut"))
     plan = saved(budgets.join(cut, list(levels), "left").select(
-        *[F.col(name).alias(f"_{name}") for name in levels], F.col("epochs").alias("_epochs"),
-        F.when(F.col("rest") > 0, F.col("cut")).alias("_cut")))
+        *[F.col(name).alias(own + name) for name in levels], F.col("epochs").alias(f"{own}epochs"),
+        F.when(F.col("rest") > 0, F.col("cut")).alias(f"{own}cut")))
 
-    taken = F.when(unsigned(place) < F.col("_cut"), 1).otherwise(0)
-    found = docs.drop("copies").join(plan, [node == F.col(f"_{name}") for name, node in key.items()])
-    return found.withColumn("copies", (F.col("_epochs") + taken).cast("int")).where("copies > 0").drop(*plan.columns)
+    taken = F.when(unsigned(place) < F.col(f"{own}cut"), 1).otherwise(0)
+    found = docs.drop("copies").join(plan, [node == F.col(own + name) for name, node in key.items()])
+    return found.withColumn("copies", (F.col(f"{own}epochs") + taken).cast("int")).where("copies > 0").drop(*plan.columns)
 
 
 def unsigned(place: Column) -> Column:

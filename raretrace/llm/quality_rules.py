@@ -101,5 +101,7 @@ def judge(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def clean(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The accepted documents with their failing lines removed, columns as in ``docs``."""
-    judged = judge(docs, text_col).where("rules.kept")
-    return judged.withColumn(text_col, F.col("rules.clean_text")).select(docs.columns)
+    own = "_" * (1 + max(map(len, docs.columns)))  # keeps a column ``rules`` that the documents have
+    judged = judge(docs.withColumnRenamed("rules", own), text_col).where("rules.kept")
+    return judged.withColumn(text_col, F.col("rules.clean_text")).drop("rules").withColumnRenamed(own, "rules").select(
+        docs.columns)

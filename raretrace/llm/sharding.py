@@ -19,6 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from raretrace.llm.texts import numbered
 from raretrace.session import saved
 
 
@@ -62,9 +63,9 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     and repeated rows are placed like any others.  Existing columns ``shard`` and ``slot`` are replaced.
     """
     spark = df.sparkSession
-    rows = saved(df.drop("shard", "slot").withColumn("_row", F.monotonically_increasing_id()))
+    rows, row = numbered(df.drop("shard", "slot"))
     n_blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = rows.select("_row", F.pmod(F.xxhash64("_row", F.lit(seed)), F.lit(n_blocks)).cast("int").alias("block"))
+    keys = rows.select(F.col(row).alias("_row"), F.pmod(F.xxhash64(row, F.lit(seed)), F.lit(n_blocks)).cast("int").alias("block"))
     sizes = {r["block"]: r["count"] for r in keys.groupBy("block").count().collect()}
     total = sum(sizes.values())
     matrix = communication_matrix([sizes.get(b, 0) for b in range(n_blocks)],
@@ -82,7 +83,7 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     within = F.row_number().over(Window.partitionBy("shard", "span").orderBy("place", "_row"))
     slots = dealt.withColumn("within", within).join(starts, ["shard", "span"]).select(
         "_row", "shard", (F.col("start") + F.col("within") - 1).alias("slot"))
-    return rows.join(slots, "_row").drop("_row")
+    return rows.join(slots.withColumnRenamed("_row", row), row).drop(row)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
