@@ -105,24 +105,26 @@ def carry_on(tails: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         equal[k] = at = changed.argmax() if changed.any() else size
         a, b = a[at:at + reach], b[at:at + reach]
         one[k, :len(a)], two[k, :len(b)] = a, b
-    row = np.zeros((n, reach + 1), np.int16)  # longest common subsequence up to each place in the other text
-    places = np.arange(reach + 1, dtype=np.int16)
-    best, ends = np.zeros((len(END_COSTS), n), np.int16), np.zeros((len(END_COSTS), n, 3), np.int64)
+    # one bit for each place in the other text, unset where the longest common subsequence grows
+    row, places = np.full(n, 2 ** 64 - 1, np.uint64), np.arange(reach + 1)
+    best, ends = np.zeros((len(END_COSTS), n), np.int64), np.zeros((len(END_COSTS), n, 3), np.int64)
     for i in range(reach):
-        same = two == one[:, i:i + 1]
-        hit = np.flatnonzero(same.any(axis=1))  # without an equal word nothing changes
-        if not len(hit):
-            continue
-        old = row[hit]
-        old[:, 1:] = np.maximum(old[:, 1:], old[:, :-1] + same[hit])
-        row[hit] = new = np.maximum.accumulate(old, axis=1)
+        same = np.packbits(two == one[:, i:i + 1], axis=1, bitorder="little").view("<u8")[:, 0]
+        row = (row + (row & same)) | (row & ~same)
+        most = reach - np.bitwise_count(row).astype(np.int64)
         for c, cost in enumerate(END_COSTS):
-            score = new * (1 + cost) - cost * np.maximum(places, i + 1)
+            hit = np.flatnonzero(most * (1 + cost) - cost * (i + 1) > best[c])  # no end here can be better elsewhere
+            if not len(hit):
+                continue
+            grows = np.unpackbits(~row[hit, None].view(np.uint8), axis=1, bitorder="little")
+            common = np.pad(np.cumsum(grows, axis=1, dtype=np.int64), ((0, 0), (1, 0)))
+            score = common * (1 + cost) - cost * np.maximum(places, i + 1)
             at = score.argmax(axis=1)
-            top = score[np.arange(len(hit)), at]
+            every = np.arange(len(hit))
+            top = score[every, at]
             more = top > best[c, hit]
             best[c, hit[more]] = top[more]
-            ends[c, hit[more]] = np.stack([np.full(more.sum(), i + 1), at[more], new[more, at[more]]], axis=1)
+            ends[c, hit[more]] = np.stack([np.full(more.sum(), i + 1), at[more], common[every, at][more]], axis=1)
     return ends + equal[:, None]
 
 
