@@ -96,3 +96,28 @@ def test_index_is_right_when_columns_are_carried_and_pruned(spark):
     assert got.join(plain, "unit_id").where("row_idx != want").count() == 0
     by_third = got.groupBy(F.floor(F.col("row_idx") * 3 / n)).count().collect()
     assert sorted(r["count"] for r in by_third) == [66666, 66667, 66667]
+
+
+def plan_of(df, capsys):
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_units_with_sensors_are_joined_without_a_broadcast(spark, capsys):
+    units = spark.range(50).select(F.col("id").alias("unit_id"), F.array_repeat(F.lit(1.5), 600).alias("sensors"))
+    homes = spark.range(50).select(F.col("id").alias("unit_id"), F.pmod("id", F.lit(5)).cast("int").alias("fold"))
+    joined = splits.stratified_membership(units, homes, 5)
+    plan = plan_of(joined, capsys)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert joined.count() == 250 and joined.where("role = 'test'").count() == 50
+
+
+def test_time_index_broadcasts_no_sensors(spark, capsys):
+    units = spark.range(50).select(
+        F.col("id").alias("unit_id"), F.timestamp_seconds(100 - F.col("id")).cast("timestamp_ntz").alias("ts"),
+        F.array_repeat(F.lit(1.5), 600).alias("sensors"))
+    indexed = splits.time_index(units)
+    plan = plan_of(indexed, capsys)
+    assert "SortMergeJoin [unit_id" in plan
+    assert {r["unit_id"]: r["row_idx"] for r in indexed.collect()} == {i: 49 - i for i in range(50)}
