@@ -104,3 +104,14 @@ def test_neighbours_are_exact_with_few_comparisons(spark, monkeypatch):
         assert np.allclose(sorted(d for d, _ in found), np.sort(dist)[:5], rtol=1e-12)
         assert all(np.isclose(dist[n], d, rtol=1e-12) for d, n in found)
     assert sum(visited) < 0.3 * 2 * len(x) ** 2
+
+
+def test_smote_broadcasts_no_features(spark, capsys):
+    train = spark.range(40).select(
+        F.floor(F.col("id") / 40).cast("int").alias("fold"), F.col("id").alias("unit_id"), (F.col("id") < 6).cast("int").alias("fail"),
+        F.transform(F.sequence(F.lit(1), F.lit(300)), lambda i: (F.col("id") * i).cast("double")).alias("features"))
+    out = smote.smote(train)
+    capsys.readouterr()
+    out.explain()
+    assert capsys.readouterr().out.count("SortMergeJoin") == 2
+    assert out.where("synthetic").count() == 28
