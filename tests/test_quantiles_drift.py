@@ -107,3 +107,28 @@ def test_heavily_repeated_value_is_counted_not_gathered(spark, monkeypatch):
     assert [got[f"q_{i}"] for i in range(len(probs))] == list(np.quantile(data, probs))
     med = exact_quantiles(df, ["g"], "v", [0.5], method="midpoint").first()
     assert med["q_0"] == float(np.median(data))
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().toString()
+
+
+def test_a_long_group_is_not_gathered(spark):
+    data = np.random.default_rng(11).normal(size=30000)
+    df = spark.createDataFrame([(0, float(x)) for x in data], "g int, v double").repartition(4)
+    got = exact_quantiles(df, ["g"], "v", [0.05, 0.5])
+    assert "collect_list" not in plan_of(got)
+    row = got.first()
+    assert [row["q_0"], row["q_1"]] == list(np.quantile(data, [0.05, 0.5]))
+
+
+def test_quantiles_are_exact_where_the_brackets_miss(spark, monkeypatch):
+    from raretrace.functions import quantiles
+
+    monkeypatch.setattr(quantiles, "SPREAD", 0.0)
+    monkeypatch.setattr(quantiles, "values_to_draw", lambda largest, wanted: 50)
+    data = np.random.default_rng(12).normal(size=(2, 12000))
+    df = spark.createDataFrame([(g, float(x)) for g in (0, 1) for x in data[g]], "g int, v double").repartition(4)
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", [0.0, 0.3, 1.0]).collect()}
+    assert [[got[g][f"q_{i}"] for i in range(3)] for g in (0, 1)] == [
+        list(np.quantile(data[g], [0.0, 0.3, 1.0])) for g in (0, 1)]
