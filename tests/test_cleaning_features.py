@@ -185,3 +185,11 @@ def test_constant_sensors_have_no_f_in_any_fold(spark):
     cover = spark.createDataFrame([(0, 0), (0, 1), (1, 0), (1, 1), (1, 2)], "fold int, seg int")
     got = {(r["fold"], r["pos"]): r["f_stat"] for r in features.anova_f_by_segment(long, cover).collect()}
     assert [got[f, p] for f in (0, 1) for p in (0, 1)] == [None] * 4 and got[0, 2] is not None
+
+
+def test_distinct_values_are_counted_per_fold_without_gathering_folds(spark):
+    # folds 1 and 63 would share a bit in one word
+    readings = [(1, 0, 5.0), (1, 0, 5.0), (1, 0, -0.0), (63, 0, 5.0), (63, 0, 0.0), (63, 0, 7.0), (2, 1, 5.0), (2, 1, None)]
+    counted = cleaning.distinct_values(spark.createDataFrame(readings, "fold int, pos int, value double"))
+    assert {(r["fold"], r["pos"]): r["n_distinct"] for r in counted.collect()} == {(1, 0): 2, (63, 0): 3, (2, 1): 1}
+    assert "collect_set" not in counted._jdf.queryExecution().toString()
