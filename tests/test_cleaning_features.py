@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from raretrace.operators import cleaning, correlation, features, splits
@@ -193,3 +194,10 @@ def test_distinct_values_are_counted_per_fold_without_gathering_folds(spark):
     counted = cleaning.distinct_values(spark.createDataFrame(readings, "fold int, pos int, value double"))
     assert {(r["fold"], r["pos"]): r["n_distinct"] for r in counted.collect()} == {(1, 0): 2, (63, 0): 3, (2, 1): 1}
     assert "collect_set" not in counted._jdf.queryExecution().toString()
+
+
+def test_moments_are_taken_over_small_blocks_of_rows():
+    batch = pa.record_batch({"unit_id": list(range(2500))})
+    blocks = list(correlation.row_blocks([batch, batch.slice(0, 0), batch.slice(10, 5)]))
+    assert max(b.num_rows for b in blocks) <= correlation.BLOCK_ROWS
+    assert [i for b in blocks for i in b["unit_id"].to_pylist()] == [*range(2500), *range(10, 15)]
