@@ -132,3 +132,8 @@ def test_quantiles_are_exact_where_the_brackets_miss(spark, monkeypatch):
     got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", [0.0, 0.3, 1.0]).collect()}
     assert [[got[g][f"q_{i}"] for i in range(3)] for g in (0, 1)] == [
         list(np.quantile(data[g], [0.0, 0.3, 1.0])) for g in (0, 1)]
+
+
+def test_values_are_binned_without_a_function_per_value(spark):
+    df = spark.createDataFrame([(0, side, float(x)) for side in (0, 1) for x in range(20)], "k int, side int, value double")
+    assert "lambdafunction" not in plan_of(drift.psi(df, ["k"]))
