@@ -30,6 +30,24 @@ def test_detectors_score_failures_higher(spark):
         assert len(models) == 2
 
 
+def test_forest_over_many_rows_grows_a_few_trees_at_a_time(spark, monkeypatch):
+    data, spec = blobs(spark), detectors.DetectorSpec("forest", params={"trees": 20})
+    whole = {(r["fold"], r["unit_id"]): r["score"] for r in detectors.backtest(data, spec)[0].collect()}
+    grown, estimator = [], detectors.make_estimator
+    monkeypatch.setattr(detectors, "GROWING", 2 * 8 * 75)  # two folds of 75 training rows
+
+    def counted(*args):
+        grown.append(estimator(*args))
+        return grown[-1]
+
+    monkeypatch.setattr(detectors, "make_estimator", counted)
+    parts = {(r["fold"], r["unit_id"]): r["score"] for r in detectors.backtest(data, spec)[0].collect()}
+    trees = [e.getNumTrees() for e in grown]
+    assert sum(trees) == 2 * 20 and max(trees) <= 8 and len({e.getSeed() for e in grown}) == 3
+    # other random trees, the same forest: a lost part would take a third off the surest scores
+    assert parts.keys() == whole.keys() and max(abs(parts[k] - whole[k]) for k in whole) < 0.3
+
+
 def test_isolation_forest_ranks_outlier_first(spark):
     rng = np.random.default_rng(1)
     rows = [(0, i, "train", 0, rng.normal(size=4).tolist()) for i in range(300)]
