@@ -124,6 +124,27 @@ def test_neighbours_are_exact_with_few_comparisons(spark, monkeypatch):
     assert sum(visited) < 0.3 * 2 * len(x) ** 2
 
 
+def test_rows_that_fit_one_block_are_compared_once(spark, monkeypatch):
+    rows = [(0, i, x.tolist()) for i, x in enumerate(np.random.default_rng(5).normal(size=(90, 40)))]
+    compare, sent = smote._compare, []
+
+    def counted(visits, cells, *rest):
+        sent.append(visits.count())
+        return compare(visits, cells, *rest)
+
+    monkeypatch.setattr(smote, "_compare", counted)
+    table = spark.createDataFrame(rows, "fold int, unit_id long, features array<double>")
+    assert smote.nearest_neighbours(table, block_rows=90).count() == 90 * 5
+    assert sent == [90, 0]
+    # no cell can be ruled out among so many columns: all rows meet in two blocks, not in 32 cells
+    sent.clear()
+    near = smote.nearest_neighbours(table, block_rows=45).collect()
+    assert sent == [90, 90]
+    x = np.array([r[2] for r in rows])
+    apart = np.sqrt(((x[:, None] - x) ** 2).sum(axis=2)) + np.diag([np.inf] * 90)
+    assert {(r["unit_id"], r["nbr_id"]) for r in near} == {(i, j) for i in range(90) for j in np.argsort(apart[i])[:5]}
+
+
 def test_smote_broadcasts_no_features(spark, capsys):
     train = spark.range(40).select(
         F.floor(F.col("id") / 40).cast("int").alias("fold"), F.col("id").alias("unit_id"), (F.col("id") < 6).cast("int").alias("fail"),
